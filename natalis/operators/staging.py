@@ -63,8 +63,15 @@ def stage_births(raw: DataFrame, run_ts: Column | None = None,
 
 
 def latest_record_per_id(raw: DataFrame) -> DataFrame:
+    """One staged row per birth id, from raw rows (see ``latest_of_staged``)."""
+    return latest_of_staged(stage_births(raw, keep=("loaded_at", "source_file")))
+
+
+def latest_of_staged(staged: DataFrame) -> DataFrame:
     """One staged row per birth id: the most recently loaded delivery.
 
+    ``staged`` holds staged rows with their ``loaded_at`` and ``source_file``.
+
     The winner has the latest ``loaded_at``; ties go to the greatest
     ``source_file`` and then to the greatest staged row compared field by
     field (NULL smallest), so exact re-loads collapse and the result does not
@@ -72,7 +79,6 @@ def latest_record_per_id(raw: DataFrame) -> DataFrame:
     Spark aggregates partially before the shuffle, so a frequently re-sent id
     costs no more than any other.
     """
-    staged = stage_births(raw, keep=("loaded_at", "source_file"))
     ordered = ["loaded_at", "source_file"] + [c for c in RECORD_COLUMNS if c != "id_nascimento"]
     best = (staged.groupBy("id_nascimento")
             .agg(F.max(F.struct(*ordered)).alias("_best")))

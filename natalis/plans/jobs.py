@@ -19,7 +19,7 @@ from natalis.operators import monitoring as M
 from natalis.operators import reports as R
 from natalis.operators import staging as S
 from natalis.operators.star import birth_labels
-from natalis.plans.layers import Layers
+from natalis.plans.layers import Layers, StoredLayers
 from natalis.sources import registry_files as RF
 from natalis.sources import sinks, tables
 
@@ -38,12 +38,12 @@ def ingest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def stage_births(spark: SparkSession, base: str) -> DataFrame:
     """Typed staged births (repeated ids kept), published as the ``stg_sinasc`` view."""
-    return sinks.materialize_view(Layers(spark, base).staged, "stg_sinasc")
+    return sinks.materialize_view(StoredLayers(spark, base).staged, "stg_sinasc")
 
 
 def latest_record_per_id(spark: SparkSession, base: str) -> DataFrame:
     """One staged row per birth id: its most recently loaded delivery."""
-    return Layers(spark, base).latest
+    return StoredLayers(spark, base).latest
 
 
 def extract_staging(spark: SparkSession, base: str) -> DataFrame:
@@ -53,19 +53,19 @@ def extract_staging(spark: SparkSession, base: str) -> DataFrame:
 
 def null_out_of_range(spark: SparkSession, base: str) -> DataFrame:
     """Staged rows with implausible ages and weights set to NULL."""
-    return S.null_out_of_range(Layers(spark, base).staged).select("id_nascimento", "idade_mae", "peso")
+    return S.null_out_of_range(StoredLayers(spark, base).staged).select("id_nascimento", "idade_mae", "peso")
 
 
 def stage_labelled(spark: SparkSession, base: str) -> DataFrame:
     """Documented staging variant with date parts and documented codebook labels."""
-    return S.stage_labelled(Layers(spark, base).staged).select(
+    return S.stage_labelled(StoredLayers(spark, base).staged).select(
         "id_nascimento", "idade_mae", "peso", "ano", "mes", "dia", "estado_civil",
         "escolaridade", "duracao_gestacao")
 
 
 def documented_fact(spark: SparkSession, base: str) -> DataFrame:
     """Documented flat fact built from the labelled staging variant."""
-    return FT.documented_fact(S.stage_labelled(Layers(spark, base).staged))
+    return FT.documented_fact(S.stage_labelled(StoredLayers(spark, base).staged))
 
 
 # --- fact -----------------------------------------------------------------------------
@@ -77,33 +77,33 @@ def fact_build(spark: SparkSession, base: str) -> DataFrame:
 
 def birth_risk_classes(spark: SparkSession, base: str) -> DataFrame:
     """Weight category, age band, region and risk indicator of every latest birth."""
-    latest = Layers(spark, base).latest
+    latest = StoredLayers(spark, base).latest
     cols = FT.risk_classes(latest)
     return latest.select("id_nascimento", *[c.alias(n) for n, c in cols.items()])
 
 
 def birth_clinical_flags(spark: SparkSession, base: str) -> DataFrame:
     """WHO weight class, term class, maternal risk, flags and score of every latest birth."""
-    latest = Layers(spark, base).latest
+    latest = StoredLayers(spark, base).latest
     cols = FT.clinical_classes(latest)
     return latest.select("id_nascimento", *[c.alias(n) for n, c in cols.items()])
 
 
 def municipality_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per birth municipality, name and state: births, means, counts and rates."""
-    return FT.municipality_metrics(Layers(spark, base).fact)
+    return FT.municipality_metrics(StoredLayers(spark, base).fact)
 
 
 def municipality_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Municipality metrics and risk class attached to every qualifying birth."""
-    return Layers(spark, base).fact.select(
+    return StoredLayers(spark, base).fact.select(
         "id_nascimento", "cod_municipio_nasc", *FT.ENRICH_COLUMNS)
 
 
 # --- labels of the star ---------------------------------------------------------------
 
 def _labels(spark: SparkSession, base: str, names: tuple[str, ...]) -> DataFrame:
-    latest = Layers(spark, base).latest
+    latest = StoredLayers(spark, base).latest
     labels = birth_labels(latest)
     return latest.select("id_nascimento", *[labels[n].alias(n) for n in names])
 
@@ -143,7 +143,7 @@ def clinical_flags(spark: SparkSession, base: str) -> DataFrame:
 
 def robson_risk(spark: SparkSession, base: str) -> DataFrame:
     """Per Robson group (NULL included): births, caesareans and risk category."""
-    latest = Layers(spark, base).latest
+    latest = StoredLayers(spark, base).latest
     return (latest.groupBy("tprobson").agg(
         F.count(F.lit(1)).alias("nascimentos"),
         F.count(F.when(F.col("parto") == "2", 1)).alias("cesareas"))
@@ -153,100 +153,100 @@ def robson_risk(spark: SparkSession, base: str) -> DataFrame:
 # --- dimensions and star --------------------------------------------------------------
 
 def dim_time(spark: SparkSession, base: str) -> DataFrame:
-    return D.dim_time(Layers(spark, base).staged)
+    return D.dim_time(StoredLayers(spark, base).staged)
 
 
 def state_profile(spark: SparkSession, base: str) -> DataFrame:
-    return D.state_profile(Layers(spark, base).staged)
+    return D.state_profile(StoredLayers(spark, base).staged)
 
 
 def municipality_ranking(spark: SparkSession, base: str) -> DataFrame:
-    return D.municipality_ranking(Layers(spark, base).staged)
+    return D.municipality_ranking(StoredLayers(spark, base).staged)
 
 
 def dim_geography(spark: SparkSession, base: str) -> DataFrame:
-    return D.dim_geography(Layers(spark, base).staged)
+    return D.dim_geography(StoredLayers(spark, base).staged)
 
 
 def dim_mother(spark: SparkSession, base: str) -> DataFrame:
-    return D.dim_mother(Layers(spark, base).staged)
+    return D.dim_mother(StoredLayers(spark, base).staged)
 
 
 def dim_clinical(spark: SparkSession, base: str) -> DataFrame:
-    return D.dim_clinical(Layers(spark, base).staged)
+    return D.dim_clinical(StoredLayers(spark, base).staged)
 
 
 def star_births(spark: SparkSession, base: str) -> DataFrame:
     """Every fact birth with a residence code and all its dimension labels."""
-    return Layers(spark, base).star
+    return StoredLayers(spark, base).star
 
 
 # --- marts ----------------------------------------------------------------------------
 
 def summary_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return A.summary_by_month(Layers(spark, base).star)
+    return A.summary_by_month(StoredLayers(spark, base).star)
 
 
 def summary_by_geography(spark: SparkSession, base: str) -> DataFrame:
-    return A.summary_by_geography(Layers(spark, base).star)
+    return A.summary_by_geography(StoredLayers(spark, base).star)
 
 
 def summary_by_demography(spark: SparkSession, base: str) -> DataFrame:
-    return A.summary_by_demography(Layers(spark, base).star)
+    return A.summary_by_demography(StoredLayers(spark, base).star)
 
 
 def summary_by_clinical(spark: SparkSession, base: str) -> DataFrame:
-    return A.summary_by_clinical(Layers(spark, base).star)
+    return A.summary_by_clinical(StoredLayers(spark, base).star)
 
 
 def social_inequality(spark: SparkSession, base: str) -> DataFrame:
-    return A.social_inequality(Layers(spark, base).dated_star)
+    return A.social_inequality(StoredLayers(spark, base).dated_star)
 
 
 def geographic_variation(spark: SparkSession, base: str) -> DataFrame:
-    return A.geographic_variation(Layers(spark, base).dated_star)
+    return A.geographic_variation(StoredLayers(spark, base).dated_star)
 
 
 def seasonal_trend(spark: SparkSession, base: str) -> DataFrame:
-    return A.seasonal_trend(Layers(spark, base).dated_star)
+    return A.seasonal_trend(StoredLayers(spark, base).dated_star)
 
 
 def risk_factors(spark: SparkSession, base: str) -> DataFrame:
-    return A.risk_factors(Layers(spark, base).dated_star)
+    return A.risk_factors(StoredLayers(spark, base).dated_star)
 
 
 def state_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return A.state_scorecard(Layers(spark, base).dated_star)
+    return A.state_scorecard(StoredLayers(spark, base).dated_star)
 
 
 def robson_audit(spark: SparkSession, base: str) -> DataFrame:
-    return A.robson_audit(Layers(spark, base).dated_star)
+    return A.robson_audit(StoredLayers(spark, base).dated_star)
 
 
 def quality_trend(spark: SparkSession, base: str) -> DataFrame:
-    return A.quality_trend(Layers(spark, base).dated_star)
+    return A.quality_trend(StoredLayers(spark, base).dated_star)
 
 
 def equity_gap(spark: SparkSession, base: str) -> DataFrame:
-    return A.equity_gap(Layers(spark, base).dated_star)
+    return A.equity_gap(StoredLayers(spark, base).dated_star)
 
 
 def summary_mart(spark: SparkSession, base: str) -> DataFrame:
-    return A.summary_mart(Layers(spark, base).star)
+    return A.summary_mart(StoredLayers(spark, base).star)
 
 
 def epidemiology_mart(spark: SparkSession, base: str) -> DataFrame:
-    return A.epidemiology_mart(Layers(spark, base).dated_star)
+    return A.epidemiology_mart(StoredLayers(spark, base).dated_star)
 
 
 def care_quality_mart(spark: SparkSession, base: str) -> DataFrame:
-    return A.care_quality_mart(Layers(spark, base).dated_star)
+    return A.care_quality_mart(StoredLayers(spark, base).dated_star)
 
 
 # --- reports --------------------------------------------------------------------------
 
 def _fact(spark: SparkSession, base: str) -> DataFrame:
-    return Layers(spark, base).fact
+    return StoredLayers(spark, base).fact
 
 
 def state_options(spark: SparkSession, base: str) -> DataFrame:
@@ -306,7 +306,7 @@ def regional_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return R.layer_row_counts(layers.raw, layers.staged, layers.fact)
 
 
@@ -362,41 +362,41 @@ def birth_trends(spark: SparkSession, base: str) -> DataFrame:
 # --- checks and monitoring ------------------------------------------------------------
 
 def data_quality_checks(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return V.data_quality_checks(layers.staged, layers.fact)
 
 
 def data_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     """The check summary; the full report (checks plus summary) is published as the
     ``testes_qualidade`` view."""
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     checks = V.data_quality_checks(layers.staged, layers.fact)
     sinks.materialize_view(V.data_quality_report(checks), "testes_qualidade")
     return V.data_quality_summary(checks)
 
 
 def expect_unique_ids(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return V.expect_unique_ids(layers.staged, layers.fact)
 
 
 def expect_not_null(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return V.expect_not_null(layers.staged, layers.fact)
 
 
 def expect_accepted_values(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return V.expect_accepted_values(layers.staged, layers.fact)
 
 
 def expect_range(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return V.expect_range(layers.staged, layers.fact)
 
 
 def weight_assertion(spark: SparkSession, base: str) -> DataFrame:
-    return V.weight_assertion(Layers(spark, base).staged)
+    return V.weight_assertion(StoredLayers(spark, base).staged)
 
 
 def regional_volume_assertion(spark: SparkSession, base: str) -> DataFrame:
@@ -404,7 +404,7 @@ def regional_volume_assertion(spark: SparkSession, base: str) -> DataFrame:
 
 
 def field_completeness(spark: SparkSession, base: str) -> DataFrame:
-    return V.field_completeness(Layers(spark, base).staged)
+    return V.field_completeness(StoredLayers(spark, base).staged)
 
 
 def integrity_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -412,7 +412,7 @@ def integrity_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outlier_rates(spark: SparkSession, base: str) -> DataFrame:
-    return V.outlier_rates(Layers(spark, base).staged)
+    return V.outlier_rates(StoredLayers(spark, base).staged)
 
 
 def _dims(layers: Layers):
@@ -421,17 +421,17 @@ def _dims(layers: Layers):
 
 
 def table_profiles(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return M.table_profiles(layers.staged, layers.fact, *_dims(layers))
 
 
 def coverage_metrics(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     geo, mother, clinical = _dims(layers)
     profiles = M.table_profiles(layers.staged, layers.fact, geo, mother, clinical)
     return M.coverage_metrics(profiles, layers.fact, geo)
 
 
 def monitoring_metrics_mart(spark: SparkSession, base: str) -> DataFrame:
-    layers = Layers(spark, base)
+    layers = StoredLayers(spark, base)
     return M.monitoring_metrics_mart(layers.staged, layers.fact, *_dims(layers))

@@ -2,11 +2,19 @@
 
 ``Layers`` builds each layer lazily from the one below: raw rows, staged rows,
 the latest delivery per birth, the fact, and the star of labelled births.
-Jobs share one instance so a layer used by several outputs is planned once.
+
+``StoredLayers`` is what reports use: staging and the fact are written once
+per input (under the warehouse directory, keyed by a signature of the input
+files) and every later job of the session reads the stored tables, as a
+warehouse serves its marts from stored models rather than re-typing raw text
+for each report. A new or changed input file gives a new signature and a
+fresh build.
 """
 
 from __future__ import annotations
 
+import hashlib
+import threading
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +23,10 @@ from pyspark.sql import functions as F
 from natalis.operators import fact as fact_ops
 from natalis.operators import staging
 from natalis.operators.star import star_births
-from natalis.sources import tables
+from natalis.schema import STAGED_COLUMNS
+from natalis.sources import sinks, tables
+
+_BUILD_LOCK = threading.RLock()
 
 
 class Layers:
@@ -30,13 +41,18 @@ class Layers:
     def raw(self) -> DataFrame:
         return tables.read_birth_records(self.spark, self.base)
 
+    @cached_property
+    def staged_with_load(self) -> DataFrame:
+        """Staged rows plus their ``loaded_at`` and ``source_file``."""
+        return staging.stage_births(self.raw, self.run_ts, keep=("loaded_at", "source_file"))
+
     @cached_property
     def staged(self) -> DataFrame:
-        return staging.stage_births(self.raw, self.run_ts)
+        return self.staged_with_load.select(*STAGED_COLUMNS)
 
     @cached_property
     def latest(self) -> DataFrame:
-        return staging.latest_record_per_id(self.raw)
+        return staging.latest_of_staged(self.staged_with_load)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -49,3 +65,34 @@ class Layers:
     @cached_property
     def dated_star(self) -> DataFrame:
         return self.star.where(F.col("data_nascimento").isNotNull())
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Short digest of the files that make up a table."""
+    files = sorted(spark.read.parquet(path).inputFiles())
+    return hashlib.sha1("\n".join([path, *files]).encode()).hexdigest()[:12]
+
+
+class StoredLayers(Layers):
+    """Layers whose staging and fact are stored tables, built once per input."""
+
+    @cached_property
+    def signature(self) -> str:
+        return input_signature(self.spark, tables.table_path(self.base, "birth_records"))
+
+    def _stored(self, stem: str, build, **layout) -> DataFrame:
+        name = f"{stem}_{self.signature}"
+        with _BUILD_LOCK:
+            if not self.spark.catalog.tableExists(name):
+                sinks.materialize_table(build(), name, **layout)
+        return self.spark.table(name)
+
+    @cached_property
+    def staged_with_load(self) -> DataFrame:
+        return self._stored("stg_sinasc", lambda: Layers.staged_with_load.func(self))
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._stored("fct_nascimentos", lambda: Layers.fact.func(self),
+                            partition_by=("ano", "mes"), sort_within=("uf",),
+                            balance_key="id_nascimento")

@@ -23,9 +23,11 @@ def materialize_table(df: DataFrame, name: str, partition_by: tuple[str, ...] =
                       balance_key: str | None = None) -> DataFrame:
     """Full refresh of a built table, then read it back.
 
-    The table is replaced as a whole, as each build recomputes it from the
-    layers below. Returns the stored table so later steps read the written
-    files instead of recomputing the plan.
+    The table lives in its own folder under the warehouse directory and is
+    replaced as a whole, as each build recomputes it from the layers below.
+    Returns the stored table so later steps read the written files instead of
+    recomputing the plan (which also cuts the lineage: a lost executor costs a
+    re-read, not a rebuild from raw text).
     """
     spark = df.sparkSession
     out = df
@@ -38,7 +40,8 @@ def materialize_table(df: DataFrame, name: str, partition_by: tuple[str, ...] =
         out = out.repartitionByRange(*keys)
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.mode("overwrite").format("parquet")
+    writer = (out.write.mode("overwrite").format("parquet")
+              .option("path", table_location(spark, name)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
