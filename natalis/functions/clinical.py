@@ -123,32 +123,43 @@ def clinical_flags(parto: Column, w: Column, peso: Column, apgar5: Column,
     }
 
 
-def clinical_labels(parto: Column, gravidez: Column, sttrabpart: Column, idanomal: Column,
-                    w: Column, peso: Column, apgar1: Column, apgar5: Column,
-                    consultas: Column, tprobson: Column) -> dict[str, Column]:
-    """Every clinical classification, keyed by output column name."""
-    modalidade = decode(parto, DELIVERY)
-    gravidez_label = decode(gravidez, PLURALITY)
-    band = gestational_age_band(w)
-    labels = {
-        "categoria_idade_gestacional": band,
-        "categoria_peso": clinical_weight_band(peso),
-        "categoria_apgar1": apgar_band(apgar1),
-        "categoria_apgar5": apgar_band(apgar5),
-        "nivel_risco_neonatal": neonatal_risk(peso, w, apgar5),
-        "modalidade_parto": modalidade,
-        "modalidade_gravidez": gravidez_label,
-        "modalidade_inicio_parto": decode(sttrabpart, LABOUR_ONSET),
-        "presenca_anomalia": decode(idanomal, ANOMALY),
-        "complexidade_parto": delivery_complexity(modalidade, gravidez_label, band),
-        "qualidade_assistencial": care_quality(consultas, apgar5, peso),
-        "perfil_gestacao_completo": F.concat_ws(" - ", gravidez_label, band, modalidade),
-        "adequacao_consultas": _prenatal_visits(consultas),
-        "descricao_robson": robson_description(tprobson),
-        "categoria_risco_robson": robson_risk(tprobson),
+def clinical_label_stages(parto: str = "parto", gravidez: str = "gravidez",
+                          sttrabpart: str = "sttrabpart", idanomal: str = "idanomal",
+                          weeks: str = "semanas_gestacao", peso: str = "peso",
+                          apgar1: str = "apgar1", apgar5: str = "apgar5",
+                          consultas: str = "consultas_prenatal", tprobson: str = "tprobson",
+                          ) -> list[dict[str, Column]]:
+    """Every clinical classification, as two projections applied in order.
+
+    The second stage refers to first-stage labels by name, so each label is
+    computed once per row and the plan stays small.
+    """
+    c = F.col
+    w, p, a5 = c(weeks), c(peso), c(apgar5)
+    first = {
+        "categoria_idade_gestacional": gestational_age_band(w),
+        "categoria_peso": clinical_weight_band(p),
+        "categoria_apgar1": apgar_band(c(apgar1)),
+        "categoria_apgar5": apgar_band(a5),
+        "nivel_risco_neonatal": neonatal_risk(p, w, a5),
+        "modalidade_parto": decode(c(parto), DELIVERY),
+        "modalidade_gravidez": decode(c(gravidez), PLURALITY),
+        "modalidade_inicio_parto": decode(c(sttrabpart), LABOUR_ONSET),
+        "presenca_anomalia": decode(c(idanomal), ANOMALY),
+        "qualidade_assistencial": care_quality(c(consultas), a5, p),
+        "adequacao_consultas": _prenatal_visits(c(consultas)),
+        "descricao_robson": robson_description(c(tprobson)),
+        "categoria_risco_robson": robson_risk(c(tprobson)),
+        **clinical_flags(c(parto), w, p, a5, c(consultas), c(idanomal), c(gravidez)),
     }
-    labels.update(clinical_flags(parto, w, peso, apgar5, consultas, idanomal, gravidez))
-    return labels
+    second = {
+        "complexidade_parto": delivery_complexity(
+            c("modalidade_parto"), c("modalidade_gravidez"), c("categoria_idade_gestacional")),
+        "perfil_gestacao_completo": F.concat_ws(
+            " - ", c("modalidade_gravidez"), c("categoria_idade_gestacional"),
+            c("modalidade_parto")),
+    }
+    return [first, second]
 
 
 def _prenatal_visits(consultas: Column) -> Column:

@@ -107,33 +107,45 @@ def _never_null(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def mother_labels(idade: Column, escmae: Column, estcivmae: Column, racacormae: Column,
-                  consultas: Column, qtdgestant: Column, qtdpartnor: Column,
-                  qtdpartces: Column) -> dict[str, Column]:
-    """Every maternal classification, keyed by output column name."""
-    escolaridade = schooling_level(escmae)
-    civil = marital_status(estcivmae)
-    raca = race_colour(racacormae)
-    faixa = age_band_detailed(idade)
-    v = F.coalesce(consultas, F.lit(0))
-    g = F.coalesce(qtdgestant, F.lit(0))
-    pn = F.coalesce(qtdpartnor, F.lit(0))
-    pc = F.coalesce(qtdpartces, F.lit(0))
-    return {
-        "faixa_etaria_detalhada": faixa,
-        "risco_obstetrico_idade": obstetric_age_risk(idade),
-        "nivel_escolaridade": escolaridade,
-        "situacao_civil": civil,
-        "raca_cor": raca,
-        "vulnerabilidade_social": social_vulnerability(escolaridade, civil, idade),
-        "segmento_demografico_completo": demographic_segment(faixa, escolaridade, raca),
+def mother_label_stages(idade: str = "idade_mae", escmae: str = "escmae",
+                        estcivmae: str = "estcivmae", racacormae: str = "racacormae",
+                        consultas: str = "consultas_prenatal", qtdgestant: str = "qtdgestant",
+                        qtdpartnor: str = "qtdpartnor", qtdpartces: str = "qtdpartces",
+                        ) -> list[dict[str, Column]]:
+    """Every maternal classification, as two projections applied in order.
+
+    The second stage refers to first-stage labels by name, so each label is
+    computed once per row and the plan stays small.
+    """
+    c = F.col
+    age = c(idade)
+    first = {
+        "faixa_etaria_detalhada": age_band_detailed(age),
+        "risco_obstetrico_idade": obstetric_age_risk(age),
+        "nivel_escolaridade": schooling_level(c(escmae)),
+        "situacao_civil": marital_status(c(estcivmae)),
+        "raca_cor": race_colour(c(racacormae)),
+        "_v": F.coalesce(c(consultas), F.lit(0)),
+        "_g": F.coalesce(c(qtdgestant), F.lit(0)),
+        "_pn": F.coalesce(c(qtdpartnor), F.lit(0)),
+        "_pc": F.coalesce(c(qtdpartces), F.lit(0)),
+    }
+    school, civil, v = c("nivel_escolaridade"), c("situacao_civil"), c("_v")
+    second = {
+        "vulnerabilidade_social": social_vulnerability(school, civil, age),
+        "segmento_demografico_completo": demographic_segment(
+            c("faixa_etaria_detalhada"), school, c("raca_cor")),
         "adequacao_prenatal": prenatal_adequacy(v),
-        "experiencia_reprodutiva_total": (g + pn + pc).cast("int"),
-        "classificacao_gestacional": pregnancy_history_class(g),
-        "perfil_parto_historico": delivery_history(pn, pc),
-        "perfil_cuidado_materno": maternal_care_profile(v, escolaridade),
-        "gestacao_alto_risco": _never_null((idade < 18) | (idade > 35)),
+        "experiencia_reprodutiva_total": (c("_g") + c("_pn") + c("_pc")).cast("int"),
+        "classificacao_gestacional": pregnancy_history_class(c("_g")),
+        "perfil_parto_historico": delivery_history(c("_pn"), c("_pc")),
+        "perfil_cuidado_materno": maternal_care_profile(v, school),
+        "gestacao_alto_risco": _never_null((age < 18) | (age > 35)),
         "prenatal_adequado": _never_null(v >= 7),
-        "escolaridade_alta": _never_null(escolaridade.isin("Médio Completo", "Superior")),
+        "escolaridade_alta": _never_null(school.isin("Médio Completo", "Superior")),
         "situacao_estavel": _never_null(civil.isin("Casada", "União Estável")),
     }
+    return [first, second]
+
+
+MOTHER_HELPERS = ("_v", "_g", "_pn", "_pc")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from natalis.functions import calendar as cal
 from natalis.functions import geography as geo
-from natalis.functions.clinical import clinical_labels
-from natalis.functions.mother import mother_labels
+from natalis.functions.clinical import clinical_label_stages
+from natalis.functions.mother import MOTHER_HELPERS, mother_label_stages
+from natalis.operators.star import with_stages
 from natalis.operators.windows import adjacent_values, dense_key
 
 
@@ -88,11 +89,8 @@ def dim_mother(staged: DataFrame, run_ts: Column | None = None) -> DataFrame:
                         F.coalesce(F.col("consultas_prenatal"), F.lit(0))
                         .alias("num_consultas_prenatal"))
                 .distinct())
-    c = F.col
-    labels = mother_labels(c("idade_mae"), c("escmae"), c("estcivmae"), c("racacormae"),
-                           c("num_consultas_prenatal"), c("qtdgestant"), c("qtdpartnor"),
-                           c("qtdpartces"))
-    out = profiles.withColumns(labels)
+    out = with_stages(profiles, mother_label_stages(consultas="num_consultas_prenatal"),
+                      MOTHER_HELPERS)
     out = dense_key(out, list(MOTHER_KEY), "sk_demografia",
                     bucket_cols=["idade_mae", "escmae"])
     return _stamp(out, run_ts)
@@ -120,12 +118,11 @@ def dim_clinical(staged: DataFrame, run_ts: Column | None = None) -> DataFrame:
     cols = [F.col(s).alias(d) for s, d in CLINICAL_KEY.items() if s != "idanomal"]
     cols.append(F.coalesce(F.col("idanomal"), F.lit("9")).alias("anomalia_congenita"))
     profiles = staged.select(*cols).distinct()
-    c = F.col
-    labels = clinical_labels(c("tipo_parto"), c("tipo_gravidez"), c("inicio_trabalho_parto"),
-                             c("anomalia_congenita"), c("semanas_gestacao"),
-                             c("peso_nascimento"), c("apgar1"), c("apgar5"), c("consultas"),
-                             c("grupo_robson"))
-    out = profiles.withColumns(labels)
+    stages = clinical_label_stages(
+        parto="tipo_parto", gravidez="tipo_gravidez", sttrabpart="inicio_trabalho_parto",
+        idanomal="anomalia_congenita", weeks="semanas_gestacao", peso="peso_nascimento",
+        consultas="consultas", tprobson="grupo_robson")
+    out = with_stages(profiles, stages)
     out = dense_key(out, list(CLINICAL_KEY.values()), "sk_medico",
                     bucket_cols=["grupo_robson", "tipo_parto", "semanas_gestacao"])
     return _stamp(out, run_ts)

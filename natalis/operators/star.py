@@ -8,13 +8,13 @@ same values the dimension tables hold (``attach_dimension_keys`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalis.functions.calendar import season
-from natalis.functions.clinical import clinical_labels
+from natalis.functions.clinical import clinical_label_stages
 from natalis.functions.geography import is_capital, state_profile
-from natalis.functions.mother import mother_labels
+from natalis.functions.mother import MOTHER_HELPERS, mother_label_stages
 
 # Fact columns carried into the star.
 STAR_FACT_COLUMNS = (
@@ -23,36 +23,53 @@ STAR_FACT_COLUMNS = (
 )
 
 
-def birth_labels(df: DataFrame) -> dict:
-    """Every geography, mother and clinical label of a birth, by output name.
+def with_stages(df: DataFrame, stages: list[dict[str, Column]],
+                drop: tuple[str, ...] = ()) -> DataFrame:
+    """Apply label projections in order, then drop helper columns."""
+    for stage in stages:
+        df = df.withColumns(stage)
+    return df.drop(*drop)
+
+
+def with_birth_labels(df: DataFrame) -> DataFrame:
+    """Add every geography, mother and clinical label of a birth.
 
     Where two sources name a column alike, the dimension's meaning is used:
     ``categoria_peso`` is the five-band clinical weight and ``regiao`` falls
     back to ``Não Classificado``.
     """
-    c = F.col
-    labels = dict(state_profile(c("uf")))
-    labels["eh_capital"] = is_capital(c("uf"), c("munres"))
-    labels.update(mother_labels(c("idade_mae"), c("escmae"), c("estcivmae"),
-                                c("racacormae"), c("consultas_prenatal"), c("qtdgestant"),
-                                c("qtdpartnor"), c("qtdpartces")))
-    labels.update(clinical_labels(c("parto"), c("gravidez"), c("sttrabpart"),
-                                  c("idanomal"), c("semanas_gestacao"), c("peso"),
-                                  c("apgar1"), c("apgar5"), c("consultas_prenatal"),
-                                  c("tprobson")))
-    return labels
+    geo = dict(state_profile(F.col("uf")))
+    geo["eh_capital"] = is_capital(F.col("uf"), F.col("munres"))
+    stages = [geo, *mother_label_stages(), *clinical_label_stages()]
+    return with_stages(df, stages, MOTHER_HELPERS)
+
+
+LABEL_COLUMNS = (
+    "regiao", "nivel_desenvolvimento", "porte_populacional", "estado_litoraneo", "eh_capital",
+    "faixa_etaria_detalhada", "risco_obstetrico_idade", "nivel_escolaridade", "situacao_civil",
+    "raca_cor", "vulnerabilidade_social", "segmento_demografico_completo", "adequacao_prenatal",
+    "experiencia_reprodutiva_total", "classificacao_gestacional", "perfil_parto_historico",
+    "perfil_cuidado_materno", "gestacao_alto_risco", "prenatal_adequado", "escolaridade_alta",
+    "situacao_estavel", "categoria_idade_gestacional", "categoria_peso", "categoria_apgar1",
+    "categoria_apgar5", "nivel_risco_neonatal", "modalidade_parto", "modalidade_gravidez",
+    "modalidade_inicio_parto", "presenca_anomalia", "qualidade_assistencial",
+    "adequacao_consultas", "descricao_robson", "categoria_risco_robson", "eh_cesareo",
+    "eh_prematuro", "eh_baixo_peso", "apgar5_normal", "tem_anomalia", "gestacao_multipla",
+    "complexidade_parto", "perfil_gestacao_completo",
+)
 
 
 def star_births(fact: DataFrame) -> DataFrame:
     """Fact births with a residence code, with every dimension label attached."""
-    labels = birth_labels(fact)
     d = F.col("data_nascimento")
-    calendar = {"ano": F.year(d), "mes": F.month(d), "trimestre": F.quarter(d),
-                "estacao": season(d)}
-    return (fact.where(F.col("codmunres").isNotNull())
-            .select(*STAR_FACT_COLUMNS,
-                    *[col.alias(name) for name, col in calendar.items()],
-                    *[col.alias(name) for name, col in labels.items()]))
+    base = (fact.where(F.col("codmunres").isNotNull())
+            .select(*STAR_FACT_COLUMNS, "escmae", "estcivmae", "racacormae", "qtdgestant",
+                    "qtdpartnor", "qtdpartces", "gravidez", "sttrabpart", "idanomal", "apgar1",
+                    F.year(d).alias("ano"), F.month(d).alias("mes"),
+                    F.quarter(d).alias("trimestre"), season(d).alias("estacao")))
+    labelled = with_birth_labels(base.drop("regiao", "categoria_peso"))
+    return labelled.select(*STAR_FACT_COLUMNS, "ano", "mes", "trimestre", "estacao",
+                           *LABEL_COLUMNS)
 
 
 def attach_dimension_keys(fact: DataFrame, geography: DataFrame, mother: DataFrame,

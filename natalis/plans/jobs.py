@@ -18,7 +18,7 @@ from natalis.operators import marts as A
 from natalis.operators import monitoring as M
 from natalis.operators import reports as R
 from natalis.operators import staging as S
-from natalis.operators.star import birth_labels
+from natalis.operators.star import with_birth_labels
 from natalis.plans.layers import Layers, StoredLayers
 from natalis.sources import registry_files as RF
 from natalis.sources import sinks, tables
@@ -103,9 +103,7 @@ def municipality_enrich(spark: SparkSession, base: str) -> DataFrame:
 # --- labels of the star ---------------------------------------------------------------
 
 def _labels(spark: SparkSession, base: str, names: tuple[str, ...]) -> DataFrame:
-    latest = StoredLayers(spark, base).latest
-    labels = birth_labels(latest)
-    return latest.select("id_nascimento", *[labels[n].alias(n) for n in names])
+    return with_birth_labels(StoredLayers(spark, base).latest).select("id_nascimento", *names)
 
 
 def maternal_age_detail(spark: SparkSession, base: str) -> DataFrame:
