@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from natalis.functions.births import region_of_state, weight_category
 from natalis.functions.calendar import month_name
 from natalis.functions.rounding import count_if, pct, round_ratio, sum_if
+from natalis.functions.sql_text import mean, rate, rounded
+from natalis.operators.fact import REGION_CASE_SQL
 from natalis.operators.staging import slice_births
 from natalis.operators.windows import (drift_forecast, moving_average, previous_value,
                                        top_k)
@@ -218,7 +220,7 @@ def who_low_weight_check(fact: DataFrame) -> DataFrame:
     counts = fact.groupBy("categoria_peso").agg(_n().alias("quantidade"))
     total = F.sum("quantidade").over(Window.partitionBy())
     raw_share = F.col("quantidade") * 100.0 / total
-    status = (F.when(F.col("categoria_peso") != "Baixo Peso", "_n()/A")
+    status = (F.when(F.col("categoria_peso") != "Baixo Peso", "N/A")
               .when(raw_share > 10, "ACIMA DO LIMITE OMS (10%)")
               .otherwise("DENTRO DO PADRÃO OMS"))
     return counts.select("categoria_peso", "quantidade",
@@ -300,3 +302,180 @@ def birth_trends(fact: DataFrame) -> DataFrame:
         "previsao_proximo_mes": drift_forecast(n, order, part, 3),
     }).orderBy(F.col("uf").asc_nulls_last(), F.col("ano").asc_nulls_last(),
                F.col("mes").asc_nulls_last())
+
+
+# Reference SQL (DuckDB) over ``fact_build`` (and the raw and staged layers).
+
+_AGE_BAND_SQL = """CASE WHEN idade_mae < 18 THEN 'Menor de 18'
+  WHEN idade_mae BETWEEN 18 AND 25 THEN '18-25 anos' WHEN idade_mae BETWEEN 26 AND 35 THEN '26-35 anos'
+  WHEN idade_mae > 35 THEN 'Maior de 35' ELSE 'Não informado' END"""
+
+STATE_OPTIONS_SQL = "SELECT DISTINCT uf FROM fact_build WHERE uf IS NOT NULL ORDER BY uf"
+
+SLICE_KPIS_SQL = f"""
+SELECT count(*) AS total_nascimentos, {mean('peso', 0)} AS peso_medio,
+  count(DISTINCT uf) AS total_estados, {mean('idade_mae', 1)} AS idade_media_mae,
+  sum(CASE WHEN peso < 2500 THEN 1 ELSE 0 END) AS baixo_peso
+FROM fact_build
+"""
+
+SLICE_BY_MONTH_SQL = "SELECT mes, count(*) AS nascimentos FROM fact_build GROUP BY mes"
+
+SLICE_TOP_STATES_SQL = """
+SELECT uf, count(*) AS nascimentos FROM fact_build GROUP BY uf
+ORDER BY nascimentos DESC, uf ASC NULLS LAST LIMIT 10
+"""
+
+SLICE_WEIGHT_MIX_SQL = """
+SELECT CASE WHEN peso < 2500 THEN 'Baixo Peso' WHEN peso BETWEEN 2500 AND 4000 THEN 'Peso Normal'
+            ELSE 'Peso Elevado' END AS categoria_peso, count(*) AS quantidade
+FROM fact_build GROUP BY 1
+"""
+
+SLICE_AGE_MIX_SQL = f"SELECT {_AGE_BAND_SQL} AS faixa_etaria, count(*) AS quantidade FROM fact_build GROUP BY 1"
+
+TOP_STATES_WEIGHT_SQL = f"""
+SELECT uf, count(*) AS nascimentos, {mean('peso', 0)} AS peso_medio FROM fact_build GROUP BY uf
+ORDER BY nascimentos DESC, uf ASC NULLS LAST LIMIT 15
+"""
+
+WEIGHT_DISTRIBUTION_SQL = f"""
+WITH g AS (
+  SELECT CASE WHEN peso < 2500 THEN 'Baixo Peso (<2500g)'
+              WHEN peso BETWEEN 2500 AND 4000 THEN 'Peso Normal (2500-4000g)'
+              WHEN peso > 4000 THEN 'Peso Elevado (>4000g)' ELSE 'Não classificado' END AS categoria_peso,
+         count(*) AS quantidade FROM fact_build GROUP BY 1)
+SELECT categoria_peso, quantidade,
+  {rounded('100 * quantidade', '(SELECT count(*) FROM fact_build)', 1)} AS percentual FROM g
+"""
+
+SEASONALITY_SQL = f"""
+SELECT mes, CASE mes WHEN 1 THEN 'Janeiro' WHEN 2 THEN 'Fevereiro' WHEN 3 THEN 'Março' WHEN 4 THEN 'Abril'
+  WHEN 5 THEN 'Maio' WHEN 6 THEN 'Junho' WHEN 7 THEN 'Julho' WHEN 8 THEN 'Agosto' WHEN 9 THEN 'Setembro'
+  WHEN 10 THEN 'Outubro' WHEN 11 THEN 'Novembro' WHEN 12 THEN 'Dezembro' END AS mes_nome,
+  count(*) AS nascimentos, {mean('peso', 0)} AS peso_medio
+FROM fact_build GROUP BY mes
+"""
+
+MATERNAL_AGE_PROFILE_SQL = f"""
+SELECT {_AGE_BAND_SQL} AS faixa_etaria, count(*) AS quantidade, {mean('peso', 0)} AS peso_medio_bebe,
+  {rate('peso < 2500', 1)} AS taxa_baixo_peso
+FROM fact_build GROUP BY 1
+"""
+
+STATE_RISK_MAP_SQL = f"""
+SELECT uf, count(*) AS total_nascimentos, count(*) FILTER (WHERE peso < 2500) AS nascimentos_baixo_peso,
+  {rate('peso < 2500', 1)} AS taxa_baixo_peso,
+  CASE WHEN 100.0 * count(*) FILTER (WHERE peso < 2500) / count(*) > 12 THEN 'Alto Risco'
+       WHEN 100.0 * count(*) FILTER (WHERE peso < 2500) / count(*) > 8 THEN 'Médio Risco'
+       ELSE 'Baixo Risco' END AS classificacao_risco
+FROM fact_build GROUP BY uf
+"""
+
+NATIONAL_KPIS_SQL = f"""
+SELECT count(*) AS total_nascimentos, {mean('peso', 0)} AS peso_medio,
+  count(DISTINCT uf) AS estados_cobertos, {mean('idade_mae', 1)} AS idade_media_mae,
+  {rate('peso < 2500', 1)} AS taxa_baixo_peso_nacional
+FROM fact_build
+"""
+
+REGIONAL_COMPARISON_SQL = f"""
+SELECT {REGION_CASE_SQL.format(default='Outros')} AS regiao, count(*) AS nascimentos,
+  {mean('peso', 0)} AS peso_medio, {rate('peso < 2500', 1)} AS taxa_baixo_peso,
+  {mean('idade_mae', 1)} AS idade_media_mae
+FROM fact_build WHERE uf IS NOT NULL GROUP BY 1
+"""
+
+LAYER_ROW_COUNTS_SQL = """
+SELECT 'raw' AS camada, count(*) AS registros FROM birth_records
+UNION ALL SELECT 'staging', count(*) FROM stage_births
+UNION ALL SELECT 'fact', count(*) FROM fact_build
+"""
+
+VERIFICATION_SUMMARY_SQL = f"""
+SELECT count(DISTINCT uf) AS total_estados, {mean('peso', 1)} AS peso_medio,
+  {mean('idade_mae', 1)} AS idade_media_mae FROM fact_build
+"""
+
+WEIGHT_CATEGORY_SHARE_SQL = f"""
+SELECT categoria_peso, count(*) AS quantidade,
+  {rounded('100 * count(*)', '(SELECT count(*) FROM fact_build)', 1)} AS percentual
+FROM fact_build GROUP BY categoria_peso
+"""
+
+DATASET_PROFILE_SQL = f"""
+SELECT count(*) AS total_nascimentos, count(DISTINCT uf) AS total_estados,
+  {mean('peso', 1)} AS peso_medio, {mean('idade_mae', 1)} AS idade_media_mae,
+  min(data_nascimento) AS primeira_data, max(data_nascimento) AS ultima_data,
+  count(DISTINCT codigo_estabelecimento) AS total_estabelecimentos
+FROM fact_build
+"""
+
+STATE_NATIONAL_SHARE_SQL = f"""
+SELECT uf, count(*) AS nascimentos, {mean('peso', 0)} AS peso_medio,
+  {mean('idade_mae', 1)} AS idade_media_mae,
+  {rounded('100 * count(*)', '(SELECT count(*) FROM fact_build)', 2)} AS percentual_nacional
+FROM fact_build GROUP BY uf ORDER BY nascimentos DESC, uf ASC NULLS LAST LIMIT 10
+"""
+
+WHO_LOW_WEIGHT_CHECK_SQL = f"""
+SELECT categoria_peso, count(*) AS quantidade,
+  {rounded('100 * count(*)', '(SELECT count(*) FROM fact_build)', 2)} AS percentual,
+  CASE WHEN categoria_peso <> 'Baixo Peso' THEN 'N/A'
+       WHEN 100.0 * count(*) / (SELECT count(*) FROM fact_build) > 10 THEN 'ACIMA DO LIMITE OMS (10%)'
+       ELSE 'DENTRO DO PADRÃO OMS' END AS status_oms
+FROM fact_build GROUP BY categoria_peso
+"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS (SELECT mes, count(*) AS nascimentos, {mean('peso', 0)} AS peso_medio
+           FROM fact_build GROUP BY mes),
+l AS (SELECT *, lag(nascimentos) OVER (ORDER BY mes ASC NULLS LAST) AS nascimentos_mes_anterior FROM m)
+SELECT *, {rounded('100 * (nascimentos - nascimentos_mes_anterior)', 'nascimentos_mes_anterior', 2)}
+  AS crescimento_percentual FROM l
+"""
+
+MATERNAL_AGE_SHARE_SQL = f"""
+SELECT CASE WHEN idade_mae < 18 THEN 'Adolescentes (< 18 anos)'
+            WHEN idade_mae BETWEEN 18 AND 25 THEN 'Jovens (18-25 anos)'
+            WHEN idade_mae BETWEEN 26 AND 35 THEN 'Adultas (26-35 anos)'
+            WHEN idade_mae > 35 THEN 'Tardias (> 35 anos)' END AS faixa_etaria,
+  count(*) AS quantidade,
+  {rounded('100 * count(*)', '(SELECT count(*) FROM fact_build)', 2)} AS percentual,
+  {mean('peso', 0)} AS peso_medio, {rate('peso < 2500', 2)} AS taxa_baixo_peso
+FROM fact_build GROUP BY 1
+"""
+
+MANAGEMENT_INDICATORS_SQL = f"""
+SELECT uf, count(*) AS total_nascimentos, {rate('peso < 2500')} AS taxa_baixo_peso,
+  {rate('idade_mae < 18')} AS taxa_adolescentes,
+  {rate('consultas_prenatal BETWEEN 0 AND 3')} AS taxa_prenatal_insuficiente,
+  {mean('apgar5', 1)} AS apgar5_medio,
+  CASE WHEN 100.0 * count(*) FILTER (WHERE peso < 2500) / count(*) > 12 THEN 'ALTO RISCO'
+       WHEN 100.0 * count(*) FILTER (WHERE peso < 2500) / count(*) > 8 THEN 'MÉDIO RISCO'
+       ELSE 'BAIXO RISCO' END AS nivel_risco
+FROM fact_build GROUP BY uf
+"""
+
+HEALTH_ALERTS_SQL = f"""
+WITH r AS (SELECT uf, {rate('peso < 2500')} AS taxa_baixo_peso, {rate('idade_mae < 18')} AS taxa_adolescente
+           FROM fact_build GROUP BY uf),
+lim AS (SELECT avg(taxa_baixo_peso) + 2 * stddev_samp(taxa_baixo_peso) AS lp,
+               avg(taxa_adolescente) + 2 * stddev_samp(taxa_adolescente) AS la FROM r)
+SELECT uf, taxa_baixo_peso, taxa_adolescente,
+  CASE WHEN taxa_baixo_peso > lp THEN 'ALERTA: Taxa de baixo peso elevada'
+       ELSE 'ALERTA: Gravidez na adolescência elevada' END AS alerta
+FROM r, lim WHERE taxa_baixo_peso > lp OR taxa_adolescente > la
+"""
+
+BIRTH_TRENDS_SQL = """
+WITH m AS (SELECT uf, ano, mes, count(*) AS nascimentos_atual FROM fact_build GROUP BY uf, ano, mes)
+SELECT uf, ano, mes, nascimentos_atual,
+  avg(nascimentos_atual) OVER (PARTITION BY uf ORDER BY ano ASC NULLS LAST, mes ASC NULLS LAST
+                               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS media_movel_3m,
+  lag(nascimentos_atual, 12) OVER (PARTITION BY uf ORDER BY ano ASC NULLS LAST, mes ASC NULLS LAST)
+    AS mesmo_mes_ano_anterior,
+  nascimentos_atual + (nascimentos_atual - lag(nascimentos_atual, 3) OVER (
+    PARTITION BY uf ORDER BY ano ASC NULLS LAST, mes ASC NULLS LAST)) / 3.0 AS previsao_proximo_mes
+FROM m
+"""

@@ -162,3 +162,90 @@ def extract_staging(extract: DataFrame) -> DataFrame:
         "data_nascimento", "codmunres", "munres", "uf", "idade_mae", "escmae", "peso",
         "apgar5", F.col("gestacao").alias("semanas_gestacao"), "parto",
         P.delivery_label(F.col("parto")).alias("tipo_parto"))
+
+
+# Reference SQL (DuckDB) over the ``birth_records`` table.
+
+def _digits(col: str) -> str:
+    return f"regexp_full_match(trim({col}), '[0-9]+')"
+
+
+def _int_sql(col: str, name: str) -> str:
+    return f"CASE WHEN {_digits(col)} THEN TRY_CAST(trim({col}) AS INTEGER) END AS {name}"
+
+
+def _code_sql(col: str, name: str) -> str:
+    z = f"ltrim(trim({col}), '0')"
+    return f"CASE WHEN {_digits(col)} THEN CASE WHEN {z} = '' THEN '0' ELSE {z} END END AS {name}"
+
+
+def _text_sql(col: str, name: str) -> str:
+    return f"CASE WHEN trim({col}) <> '' THEN trim({col}) END AS {name}"
+
+
+STAGE_BIRTHS_SQL = f"""
+SELECT
+  TRY_CAST(trim(contador) AS BIGINT) AS id_nascimento,
+  CASE WHEN regexp_full_match(trim(dtnasc), '[0-9]{{8}}')
+       THEN CAST(try_strptime(trim(dtnasc), '%d%m%Y') AS DATE) END AS data_nascimento,
+  {_int_sql('idademae', 'idade_mae')},
+  CASE WHEN upper(trim(sexo)) IN ('1', 'M') THEN 'Masculino'
+       WHEN upper(trim(sexo)) IN ('2', 'F') THEN 'Feminino' ELSE 'Ignorado' END AS sexo,
+  {_int_sql('peso', 'peso')},
+  {_code_sql('parto', 'parto')},
+  CASE WHEN {_digits('parto')} AND ltrim(trim(parto), '0') = '1' THEN 'Vaginal'
+       WHEN {_digits('parto')} AND ltrim(trim(parto), '0') = '2' THEN 'Cesáreo'
+       ELSE 'Ignorado' END AS tipo_parto,
+  {_text_sql('codmunres', 'codmunres')},
+  {_text_sql('munres', 'munres')},
+  CASE WHEN trim(uf) <> '' THEN upper(trim(uf)) END AS uf,
+  {_text_sql('codmunnasc', 'cod_municipio_nasc')},
+  {_text_sql('munnasc', 'municipio_nasc')},
+  {_text_sql('codestab', 'codigo_estabelecimento')},
+  {_code_sql('escmae', 'escmae')},
+  {_code_sql('estcivmae', 'estcivmae')},
+  {_code_sql('racacormae', 'racacormae')},
+  {_int_sql('qtdgestant', 'qtdgestant')},
+  {_int_sql('qtdpartnor', 'qtdpartnor')},
+  {_int_sql('qtdpartces', 'qtdpartces')},
+  {_int_sql('consprenat', 'consultas_prenatal')},
+  {_int_sql('semagestac', 'semanas_gestacao')},
+  {_code_sql('gestacao', 'cod_gestacao')},
+  {_code_sql('gravidez', 'gravidez')},
+  {_code_sql('tprobson', 'tprobson')},
+  {_code_sql('tpapresent', 'tpapresent')},
+  {_code_sql('sttrabpart', 'sttrabpart')},
+  {_code_sql('stcesparto', 'stcesparto')},
+  {_code_sql('idanomal', 'idanomal')},
+  {_int_sql('apgar1', 'apgar1')},
+  {_int_sql('apgar5', 'apgar5')},
+  loaded_at, source_file
+FROM birth_records
+WHERE {_digits('contador')} AND TRY_CAST(trim(contador) AS BIGINT) IS NOT NULL
+"""
+
+# Record columns in staged order; the latest delivery wins, then the greatest file,
+# then the greatest row field by field with NULL smallest.
+_RECORD_SQL_COLUMNS = ", ".join(RECORD_COLUMNS)
+_TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in RECORD_COLUMNS if c != "id_nascimento")
+
+LATEST_RECORD_PER_ID_SQL = f"""
+SELECT {_RECORD_SQL_COLUMNS}, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_nascimento
+      ORDER BY loaded_at DESC, source_file DESC, {_TIE_BREAK_SQL}) AS rn
+  FROM stage_births) WHERE rn = 1
+"""
+
+NULL_OUT_OF_RANGE_SQL = """
+SELECT id_nascimento,
+  CASE WHEN idade_mae BETWEEN 10 AND 60 THEN idade_mae END AS idade_mae,
+  CASE WHEN peso BETWEEN 500 AND 6000 THEN peso END AS peso
+FROM stage_births
+"""
+
+EXTRACT_STAGING_SQL = """
+SELECT data_nascimento, codmunres, munres, uf, idade_mae, escmae, peso, apgar5,
+  gestacao AS semanas_gestacao, parto,
+  CASE parto WHEN '1' THEN 'Vaginal' WHEN '2' THEN 'Cesáreo' ELSE 'Ignorado' END AS tipo_parto
+FROM birth_extract
+"""
