@@ -19,9 +19,11 @@ from natalis.operators import monitoring as M
 from natalis.operators import reports as R
 from natalis.operators import staging as S
 from natalis.operators.star import with_birth_labels
-from natalis.plans.layers import Layers, StoredLayers
+from natalis.plans import builds, incremental
+from natalis.plans.layers import Layers, StoredLayers, input_signature
 from natalis.sources import registry_files as RF
-from natalis.sources import sinks, tables
+from natalis.session import warehouse_dir
+from natalis.sources import restartable, sinks, tables
 
 
 # --- ingestion and staging ------------------------------------------------------------
@@ -433,3 +435,29 @@ def coverage_metrics(spark: SparkSession, base: str) -> DataFrame:
 def monitoring_metrics_mart(spark: SparkSession, base: str) -> DataFrame:
     layers = StoredLayers(spark, base)
     return M.monitoring_metrics_mart(layers.staged, layers.fact, *_dims(layers))
+
+
+# --- whole builds ---------------------------------------------------------------------
+
+def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
+    """Dimensions with dense keys, written, and the keyed fact."""
+    return builds.star_schema_build(spark, base)
+
+
+def full_build(spark: SparkSession, base: str) -> DataFrame:
+    """The whole warehouse build; one row per written table with its row count."""
+    return builds.full_build(spark, base)
+
+
+def incremental_fact_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Fact built from the earlier half of the deliveries, then merged with the rest."""
+    return incremental.incremental_fact_refresh(spark, base)
+
+
+def registry_ingest_restartable(spark: SparkSession, base: str) -> DataFrame:
+    """Batch-by-batch, resumable ingestion of the delivered files into a raw table
+    under the warehouse directory (one target per input)."""
+    lines = tables.read_registry_lines(spark, base)
+    sig = input_signature(spark, tables.table_path(base, "registry_lines"))
+    target = f"{warehouse_dir(spark)}/registry_raw_{sig}"
+    return restartable.ingest_in_batches(spark, lines, target)
