@@ -319,6 +319,17 @@ def verification_top_states(spark: SparkSession, base: str) -> DataFrame:
     return R.slice_top_states(_fact(spark, base), k=5)
 
 
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """The ten check rows and the summary row as one report."""
+    layers = StoredLayers(spark, base)
+    return V.data_quality_report(V.data_quality_checks(layers.staged, layers.fact))
+
+
+def ingest_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered lines set aside by ingestion, with file, line number and reason."""
+    return RF.rejected_lines(RF.classify_lines(tables.read_registry_lines(spark, base)))
+
+
 def weight_category_share(spark: SparkSession, base: str) -> DataFrame:
     return R.weight_category_share(_fact(spark, base))
 
