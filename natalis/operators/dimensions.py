@@ -92,7 +92,7 @@ def dim_mother(staged: DataFrame, run_ts: Column | None = None) -> DataFrame:
     out = with_stages(profiles, mother_label_stages(consultas="num_consultas_prenatal"),
                       MOTHER_HELPERS)
     out = dense_key(out, list(MOTHER_KEY), "sk_demografia",
-                    bucket_cols=["idade_mae", "escmae"])
+                    bucket_cols=["idade_mae", "escmae", "estcivmae", "racacormae"])
     return _stamp(out, run_ts)
 
 
@@ -112,8 +112,10 @@ def dim_clinical(staged: DataFrame, run_ts: Column | None = None) -> DataFrame:
     key ordered by Robson group, delivery, weeks, weight and the rest.
 
     The weight in grams is part of the profile, so this dimension can approach
-    the fact in size; its key is numbered per (Robson group, delivery, weeks)
-    bucket rather than in one global window.
+    the fact in size; its key is numbered per (Robson group, delivery, weeks,
+    weight) bucket rather than in one global window. The number of buckets is
+    bounded by those code domains, not by the number of births, and no bucket
+    holds more than the profiles sharing all four values.
     """
     cols = [F.col(s).alias(d) for s, d in CLINICAL_KEY.items() if s != "idanomal"]
     cols.append(F.coalesce(F.col("idanomal"), F.lit("9")).alias("anomalia_congenita"))
@@ -124,5 +126,6 @@ def dim_clinical(staged: DataFrame, run_ts: Column | None = None) -> DataFrame:
         consultas="consultas", tprobson="grupo_robson")
     out = with_stages(profiles, stages)
     out = dense_key(out, list(CLINICAL_KEY.values()), "sk_medico",
-                    bucket_cols=["grupo_robson", "tipo_parto", "semanas_gestacao"])
+                    bucket_cols=["grupo_robson", "tipo_parto", "semanas_gestacao",
+                                 "peso_nascimento"])
     return _stamp(out, run_ts)

@@ -85,13 +85,25 @@ def slice_age_mix(fact: DataFrame, uf: str | None = None,
 def dashboard_slice_cube(fact: DataFrame) -> DataFrame:
     """Headline figures for every (state, quarter) slice and their totals in one pass.
 
-    A NULL ``uf`` or ``trimestre`` in the output means "all". Births with no
-    state (or no month) belong only to the "all states" (or "all quarters")
-    slices, so the cube's groups of such values are dropped.
+    The births are first reduced to one row of additive partial figures per
+    (state, quarter), a table bounded by states x quarters; the cube of
+    slices and totals is then taken over that small table. A NULL ``uf`` or
+    ``trimestre`` in the output means "all": births with no state (or no
+    month) belong only to the "all states" (or "all quarters") slices, so the
+    cube's groups of such values are dropped.
     """
-    base = fact.withColumn("trimestre", ((F.col("mes") - 1) / 3 + 1).cast("int"))
-    cube = base.cube("uf", "trimestre").agg(
-        *kpi_aggregates(), F.grouping("uf").alias("_gu"), F.grouping("trimestre").alias("_gt"))
+    quarter = ((F.col("mes") - 1) / 3 + 1).cast("int")
+    partial = fact.groupBy("uf", quarter.alias("trimestre")).agg(
+        _n().alias("_n"), F.sum("peso").alias("_sp"), F.count("peso").alias("_cp"),
+        F.sum("idade_mae").alias("_si"), F.count("idade_mae").alias("_ci"),
+        count_if(_low()).alias("_low"))
+    cube = partial.cube("uf", "trimestre").agg(
+        F.sum("_n").cast("long").alias("total_nascimentos"),
+        round_ratio(F.sum("_sp"), F.sum("_cp"), 0).alias("peso_medio"),
+        F.count_distinct("uf").alias("total_estados"),
+        round_ratio(F.sum("_si"), F.sum("_ci"), 1).alias("idade_media_mae"),
+        F.sum("_low").cast("long").alias("baixo_peso"),
+        F.grouping("uf").alias("_gu"), F.grouping("trimestre").alias("_gt"))
     keep = (~((F.col("_gu") == 0) & F.col("uf").isNull())
             & ~((F.col("_gt") == 0) & F.col("trimestre").isNull()))
     return cube.where(keep).drop("_gu", "_gt")

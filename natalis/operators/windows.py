@@ -88,3 +88,11 @@ def top_k(df: DataFrame, metric: str, k: int, tie_cols: list[str],
     """The ``k`` rows with the largest (or smallest) ``metric``; ties by keys, NULLs last."""
     order = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_last()
     return df.orderBy(order, *_asc(tie_cols)).limit(k)
+
+
+def ordered_output(df: DataFrame, keys: list, nulls_last: bool = True) -> DataFrame:
+    """Sort for presentation with explicit NULL placement (strings or Columns)."""
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    if nulls_last:
+        cols = [c.asc_nulls_last() if isinstance(k, str) else c for c, k in zip(cols, keys)]
+    return df.orderBy(*cols)

@@ -20,7 +20,7 @@ from natalis.operators import reports as R
 from natalis.operators import staging as S
 from natalis.operators.star import with_birth_labels
 from natalis.plans import builds, incremental
-from natalis.plans.layers import Layers, StoredLayers, input_signature
+from natalis.plans.layers import StoredLayers, input_signature
 from natalis.sources import registry_files as RF
 from natalis.session import warehouse_dir
 from natalis.sources import restartable, sinks, tables
@@ -29,8 +29,15 @@ from natalis.sources import restartable, sinks, tables
 # --- ingestion and staging ------------------------------------------------------------
 
 def registry_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Raw records from the delivered registry files, fields matched by header name."""
-    return RF.registry_csv_ingest(tables.read_registry_lines(spark, base))
+    """Load the delivered files into the raw births table (fields matched by header
+    name), write the quarantined lines beside it and return the loaded rows.
+
+    Per-file accepted and rejected counts are ``ingest_reconciliation``.
+    """
+    classified = RF.classify_lines(tables.read_registry_lines(spark, base))
+    sig = input_signature(spark, tables.table_path(base, "registry_lines"))
+    sinks.materialize_table(RF.rejected_lines(classified), f"registro_quarentena_{sig}")
+    return sinks.materialize_table(RF.accepted_records(classified), f"registro_bruto_{sig}")
 
 
 def ingest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +80,14 @@ def documented_fact(spark: SparkSession, base: str) -> DataFrame:
 # --- fact -----------------------------------------------------------------------------
 
 def fact_build(spark: SparkSession, base: str) -> DataFrame:
-    """Build the birth fact and write it partitioned by year and month (full refresh)."""
-    return sinks.clustered_write(Layers(spark, base).fact, "fct_nascimentos")
+    """Build the birth fact and write it partitioned by year and month (full refresh).
+
+    The fact is built from the stored latest delivery per birth, so the births
+    and their municipality metrics (the two sides of the enrichment join) read
+    one stored table instead of each de-duplicating the raw rows.
+    """
+    layers = StoredLayers(spark, base)
+    return sinks.clustered_write(FT.fact_births(layers.latest, layers.run_ts), "fct_nascimentos")
 
 
 def birth_risk_classes(spark: SparkSession, base: str) -> DataFrame:

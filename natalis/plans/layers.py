@@ -3,7 +3,8 @@
 ``Layers`` builds each layer lazily from the one below: raw rows, staged rows,
 the latest delivery per birth, the fact, and the star of labelled births.
 
-``StoredLayers`` is what reports use: staging and the fact are written once
+``StoredLayers`` is what reports use: staging, the latest delivery per birth
+and the fact are written once
 per input (under the warehouse directory, keyed by a signature of the input
 files) and every later job of the session reads the stored tables, as a
 warehouse serves its marts from stored models rather than re-typing raw text
@@ -91,6 +92,12 @@ class StoredLayers(Layers):
     def staged_with_load(self) -> DataFrame:
         return self._stored("stg_sinasc", lambda: Layers.staged_with_load.func(self))
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        # Stored because the fact reads it twice (births and their municipality
+        # metrics): without it, both sides of that join would de-duplicate.
+        return self._stored("stg_sinasc_ultimo", lambda: Layers.latest.func(self))
+
     @cached_property
     def fact(self) -> DataFrame:
         return self._stored("fct_nascimentos", lambda: Layers.fact.func(self),

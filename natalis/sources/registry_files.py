@@ -99,3 +99,9 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     last = F.size(F.split("value", "\n", -1)) - 1
     return (exploded.where(~((F.col("pos") == last) & (F.col("line") == "")))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+
+
+def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records from delivered ``;``-delimited files under ``path``, fields
+    matched by each file's own header."""
+    return registry_csv_ingest(read_delivered_files(spark, path))

@@ -55,3 +55,17 @@ def test_municipality_rank_counts_births_per_code(spark):
     assert got[("1", "A")]["nascimentos"] == 4 and got[("1", "A ")]["nascimentos"] == 4
     assert got[("2", "T2")]["classificacao_urbana"] == "Interior"
     assert got[("8", "T8")]["ranking_estado"] == 1
+
+
+def test_join_free_star_equals_dimension_joins(spark, odd_dir):
+    from natalis.operators.star import star_join
+    layers = StoredLayers(spark, odd_dir)
+    staged, fact = layers.staged, layers.fact
+    geo, mother, clinical = D.dim_geography(staged), D.dim_mother(staged), D.dim_clinical(staged)
+    keyed = attach_dimension_keys(fact, geo, mother, clinical)
+    joined = star_join(keyed, geo, mother, clinical)
+    labels = ["vulnerabilidade_social", "nivel_escolaridade", "faixa_etaria_detalhada",
+              "nivel_risco_neonatal", "complexidade_parto", "categoria_peso", "eh_capital", "regiao"]
+    a = sorted(tuple(r) for r in joined.select("id_nascimento", *labels).collect())
+    b = sorted(tuple(r) for r in layers.star.select("id_nascimento", *labels).collect())
+    assert a == b
