@@ -80,14 +80,15 @@ def documented_fact(spark: SparkSession, base: str) -> DataFrame:
 # --- fact -----------------------------------------------------------------------------
 
 def fact_build(spark: SparkSession, base: str) -> DataFrame:
-    """Build the birth fact and write it partitioned by year and month (full refresh).
+    """Build the birth fact and write it partitioned by year and month, sorted by
+    state within (a full refresh), and publish it as the ``fct_nascimentos`` view.
 
     The fact is built from the stored latest delivery per birth, so the births
     and their municipality metrics (the two sides of the enrichment join) read
-    one stored table instead of each de-duplicating the raw rows.
+    one stored table instead of each de-duplicating the raw rows. Later jobs of
+    the session read this stored fact.
     """
-    layers = StoredLayers(spark, base)
-    return sinks.clustered_write(FT.fact_births(layers.latest, layers.run_ts), "fct_nascimentos")
+    return sinks.materialize_view(StoredLayers(spark, base).refresh_fact(), "fct_nascimentos")
 
 
 def birth_risk_classes(spark: SparkSession, base: str) -> DataFrame:

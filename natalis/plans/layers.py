@@ -81,10 +81,10 @@ class StoredLayers(Layers):
     def signature(self) -> str:
         return input_signature(self.spark, tables.table_path(self.base, "birth_records"))
 
-    def _stored(self, stem: str, build, **layout) -> DataFrame:
+    def _stored(self, stem: str, build, refresh: bool = False, **layout) -> DataFrame:
         name = f"{stem}_{self.signature}"
         with _BUILD_LOCK:
-            if not self.spark.catalog.tableExists(name):
+            if refresh or not self.spark.catalog.tableExists(name):
                 sinks.materialize_table(build(), name, **layout)
         return self.spark.table(name)
 
@@ -98,8 +98,17 @@ class StoredLayers(Layers):
         # metrics): without it, both sides of that join would de-duplicate.
         return self._stored("stg_sinasc_ultimo", lambda: Layers.latest.func(self))
 
+    _FACT_LAYOUT = dict(partition_by=("ano", "mes"), sort_within=("uf",),
+                        balance_key="id_nascimento")
+
     @cached_property
     def fact(self) -> DataFrame:
         return self._stored("fct_nascimentos", lambda: Layers.fact.func(self),
-                            partition_by=("ano", "mes"), sort_within=("uf",),
-                            balance_key="id_nascimento")
+                            **self._FACT_LAYOUT)
+
+    def refresh_fact(self) -> DataFrame:
+        """Rebuild the stored fact (a full refresh) and return it."""
+        fact = self._stored("fct_nascimentos", lambda: Layers.fact.func(self), refresh=True,
+                            **self._FACT_LAYOUT)
+        self.__dict__["fact"] = fact
+        return fact
