@@ -7,6 +7,7 @@ Jobs are thin: they read the tables, build the layers they need (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,16 @@ def registry_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
 
     Per-file accepted and rejected counts are ``ingest_reconciliation``.
     """
-    classified = RF.classify_lines(tables.read_registry_lines(spark, base))
-    sig = input_signature(spark, tables.table_path(base, "registry_lines"))
-    sinks.materialize_table(RF.rejected_lines(classified), f"registro_quarentena_{sig}")
-    return sinks.materialize_table(RF.accepted_records(classified), f"registro_bruto_{sig}")
+    # Both outputs come from one classification of the lines, kept for the two
+    # writes (recomputed from the lines if an executor is lost).
+    classified = RF.classify_lines(tables.read_registry_lines(spark, base)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        sig = input_signature(spark, tables.table_path(base, "registry_lines"))
+        sinks.materialize_table(RF.rejected_lines(classified), f"registro_quarentena_{sig}")
+        return sinks.materialize_table(RF.accepted_records(classified), f"registro_bruto_{sig}")
+    finally:
+        classified.unpersist()
 
 
 def ingest_reconciliation(spark: SparkSession, base: str) -> DataFrame:

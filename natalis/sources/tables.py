@@ -39,8 +39,8 @@ def read_birth_records(spark: SparkSession, base: str) -> DataFrame:
 
 def read_registry_lines(spark: SparkSession, base: str) -> DataFrame:
     """Delivered files as numbered text lines (line 1 is each file's header)."""
-    return spark.read.parquet(table_path(base, "registry_lines")).select(
-        "file_name", "line_no", "line")
+    return spread(spark.read.parquet(table_path(base, "registry_lines")).select(
+        "file_name", "line_no", "line"))
 
 
 def read_birth_extract(spark: SparkSession, base: str) -> DataFrame:
