@@ -129,3 +129,65 @@ def dim_clinical(staged: DataFrame, run_ts: Column | None = None) -> DataFrame:
                     bucket_cols=["grupo_robson", "tipo_parto", "semanas_gestacao",
                                  "peso_nascimento"])
     return _stamp(out, run_ts)
+
+
+# Reference SQL (DuckDB) over ``stage_births``.
+
+
+STATE_PROFILE_SQL = f"""
+SELECT uf,
+  CASE WHEN uf IN ('AC','AP','AM','PA','RO','RR','TO') THEN 'Norte'
+       WHEN uf IN ('AL','BA','CE','MA','PB','PE','PI','RN','SE') THEN 'Nordeste'
+       WHEN uf IN ('GO','MT','MS','DF') THEN 'Centro-Oeste'
+       WHEN uf IN ('ES','MG','RJ','SP') THEN 'Sudeste'
+       WHEN uf IN ('PR','RS','SC') THEN 'Sul' ELSE 'Não Classificado' END AS regiao,
+  CASE WHEN uf IN ('SP','RJ','MG','RS','PR','SC','ES','GO','DF') THEN 'Desenvolvido'
+       WHEN uf IN ('BA','PE','CE','PA','MT','MS') THEN 'Em Desenvolvimento'
+       ELSE 'Emergente' END AS nivel_desenvolvimento,
+  CASE WHEN uf IN ('SP','MG','RJ','BA','PR','RS') THEN 'Grande'
+       WHEN uf IN ('PE','CE','PA','SC','GO','PB','ES','RN','MT') THEN 'Médio'
+       ELSE 'Pequeno' END AS porte_populacional,
+  uf IN ('RS','SC','PR','SP','RJ','ES','BA','SE','AL','PE','PB','RN','CE','PI','MA','PA','AP')
+    AS estado_litoraneo
+FROM (SELECT DISTINCT uf FROM stage_births WHERE uf IS NOT NULL)
+"""
+
+_CAPITAL_CASE = "CASE uf " + " ".join(
+    f"WHEN '{uf}' THEN '{name}'" for uf, name in geo.CAPITALS.items()) + " END"
+
+MUNICIPALITY_RANKING_SQL = f"""
+WITH rows AS (SELECT codmunres, munres, uf FROM stage_births WHERE codmunres IS NOT NULL),
+per_code AS (SELECT codmunres, count(*) AS nascimentos FROM rows GROUP BY codmunres),
+names AS (SELECT DISTINCT codmunres, munres, uf FROM rows),
+ranked AS (
+  SELECT n.*, p.nascimentos,
+    CAST(rank() OVER (PARTITION BY n.uf ORDER BY p.nascimentos DESC) AS INTEGER) AS ranking_estado,
+    coalesce(contains(n.munres, {_CAPITAL_CASE.replace('uf', 'n.uf', 1)}), false) AS eh_capital
+  FROM names n JOIN per_code p USING (codmunres))
+SELECT *, CASE WHEN eh_capital THEN 'Capital' WHEN ranking_estado <= 5 THEN 'Cidade Principal'
+               ELSE 'Interior' END AS classificacao_urbana
+FROM ranked
+"""
+
+DIM_TIME_SQL = """
+WITH d AS (SELECT DISTINCT data_nascimento AS dt FROM stage_births WHERE data_nascimento IS NOT NULL)
+SELECT row_number() OVER (ORDER BY dt) AS sk_tempo, dt AS data_nascimento,
+  CAST(year(dt) AS INTEGER) AS ano, CAST(month(dt) AS INTEGER) AS mes, CAST(day(dt) AS INTEGER) AS dia,
+  CAST(quarter(dt) AS INTEGER) AS trimestre, CAST(week(dt) AS INTEGER) AS semana_ano,
+  CAST(dayofweek(dt) + 1 AS INTEGER) AS dia_semana, CAST(dayofyear(dt) AS INTEGER) AS dia_ano,
+  ['Janeiro','Fevereiro','Março','Abril','Maio','Junho','Julho','Agosto','Setembro','Outubro',
+   'Novembro','Dezembro'][month(dt)] AS nome_mes,
+  ['Domingo','Segunda','Terça','Quarta','Quinta','Sexta','Sábado'][dayofweek(dt) + 1]
+    AS nome_dia_semana,
+  'Q' || quarter(dt) AS nome_trimestre,
+  CASE WHEN month(dt) IN (12, 1, 2) THEN 'Verão' WHEN month(dt) IN (3, 4, 5) THEN 'Outono'
+       WHEN month(dt) IN (6, 7, 8) THEN 'Inverno' ELSE 'Primavera' END AS estacao,
+  CASE WHEN month(dt) IN (12, 1, 2) THEN 'Férias de Verão' WHEN month(dt) IN (6, 7)
+       THEN 'Férias de Inverno' ELSE 'Período Letivo' END AS periodo_escolar,
+  dayofweek(dt) IN (0, 6) AS fim_de_semana,
+  CASE WHEN day(dt) <= 15 THEN 'Primeira Quinzena' ELSE 'Segunda Quinzena' END AS quinzena,
+  CAST(date_trunc('month', dt) AS DATE) AS primeiro_dia_mes, last_day(dt) AS ultimo_dia_mes,
+  CAST(date_trunc('year', dt) AS DATE) AS primeiro_dia_ano,
+  lag(dt) OVER (ORDER BY dt) AS data_anterior, lead(dt) OVER (ORDER BY dt) AS proxima_data
+FROM d
+"""

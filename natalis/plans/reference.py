@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from natalis.functions.sql_text import with_layers
 from natalis.operators import checks as V
+from natalis.operators import dimensions as DM
 from natalis.operators import fact as FT
 from natalis.operators import reports as R
 from natalis.operators import staging as S
+from natalis.operators import star as ST
 
 LAYERS = (
     ("stage_births", S.STAGE_BIRTHS_SQL),
@@ -59,6 +61,12 @@ _BODIES = {
     "field_completeness": V.FIELD_COMPLETENESS_SQL,
     "integrity_rate": V.INTEGRITY_RATE_SQL,
     "regional_volume_assertion": V.REGIONAL_VOLUME_ASSERTION_SQL,
+    "state_profile": DM.STATE_PROFILE_SQL,
+    "municipality_ranking": DM.MUNICIPALITY_RANKING_SQL,
+    "maternal_age_detail": ST.MATERNAL_AGE_DETAIL_SQL,
+    "clinical_flags": ST.CLINICAL_FLAGS_SQL,
+    "neonatal_risk": ST.NEONATAL_RISK_SQL,
+    "robson_risk": ST.ROBSON_RISK_SQL,
 }
 
 # Queries whose result also carries a run timestamp, compared without it.
@@ -66,6 +74,7 @@ STAMPED = {
     "stage_births": ("SELECT * EXCLUDE (loaded_at, source_file) FROM stage_births", "dw_criado_em"),
     "fact_build": ("SELECT * FROM fact_build", "data_processamento"),
     "health_alerts": (R.HEALTH_ALERTS_SQL, "data_alerta"),
+    "dim_time": (DM.DIM_TIME_SQL, "data_criacao"),
 }
 
 
