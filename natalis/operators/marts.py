@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from natalis.functions.clinical import robson_risk
 from natalis.functions.rounding import count_if, pct, round_ratio
+from natalis.functions.sql_text import rounded
 from natalis.operators.windows import previous_value, rank_over_all
 
 _DEC = "decimal(38,0)"
@@ -444,3 +445,198 @@ def care_quality_mart(dated: DataFrame, run_ts: Column | None = None) -> DataFra
         part = _slots(df, "tipo_indicador", tag, dims, vals, 3, values, run_ts, extra)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) over ``star_births``; the dated star is its rows with a date.
+
+def _pct_sql(cond: str, scale: int = 2) -> str:
+    return rounded(f"100 * count(*) FILTER (WHERE {cond})", "count(*)", scale)
+
+
+SUMMARY_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', data_nascimento) AS DATE) AS mes_referencia, ano, mes, trimestre,
+  count(*) AS total_nascimentos, count(*) FILTER (WHERE eh_cesareo) AS cesareas,
+  count(*) FILTER (WHERE eh_prematuro) AS prematuros,
+  count(*) FILTER (WHERE prenatal_adequado) AS prenatal_adequado,
+  {_pct_sql('eh_cesareo')} AS taxa_cesarea, {_pct_sql('eh_prematuro')} AS taxa_prematuridade,
+  {_pct_sql('prenatal_adequado')} AS taxa_prenatal_adequado,
+  avg(peso) AS peso_medio, avg(apgar5) AS apgar5_medio, avg(semanas_gestacao) AS semanas_medias,
+  avg(idade_mae) AS idade_media_mae, {_pct_sql('apgar5 >= 7')} AS taxa_apgar5_bom,
+  {_pct_sql('peso >= 2500')} AS taxa_peso_adequado
+FROM star_births GROUP BY ALL
+"""
+
+SUMMARY_BY_GEOGRAPHY_SQL = f"""
+SELECT uf, regiao, eh_capital, count(*) AS total_nascimentos,
+  count(*) FILTER (WHERE eh_cesareo) AS cesareas, count(*) FILTER (WHERE eh_prematuro) AS prematuros,
+  count(*) FILTER (WHERE vulnerabilidade_social = 'Alta Vulnerabilidade') AS alta_vulnerabilidade,
+  {_pct_sql('eh_cesareo')} AS taxa_cesarea, {_pct_sql('eh_prematuro')} AS taxa_prematuridade,
+  {_pct_sql("vulnerabilidade_social = 'Alta Vulnerabilidade'")} AS taxa_alta_vulnerabilidade,
+  avg(peso) AS peso_medio, avg(apgar5) AS apgar5_medio, avg(idade_mae) AS idade_media_mae,
+  CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS ranking_nascimentos,
+  CAST(rank() OVER (ORDER BY avg(peso) DESC NULLS LAST) AS INTEGER) AS ranking_peso,
+  CAST(rank() OVER (ORDER BY count(*) FILTER (WHERE eh_cesareo) / count(*)) AS INTEGER)
+    AS ranking_cesarea
+FROM star_births GROUP BY uf, regiao, eh_capital
+"""
+
+SUMMARY_BY_DEMOGRAPHY_SQL = f"""
+SELECT faixa_etaria_detalhada, nivel_escolaridade, vulnerabilidade_social,
+  count(*) AS total_nascimentos, count(*) FILTER (WHERE eh_cesareo) AS cesareas,
+  count(*) FILTER (WHERE nivel_risco_neonatal = 'Alto Risco') AS alto_risco_neonatal,
+  {_pct_sql('eh_cesareo')} AS taxa_cesarea,
+  {_pct_sql("nivel_risco_neonatal = 'Alto Risco'")} AS taxa_alto_risco,
+  avg(peso) AS peso_medio, avg(apgar5) AS apgar5_medio
+FROM star_births GROUP BY ALL
+"""
+
+SUMMARY_BY_CLINICAL_SQL = """
+SELECT modalidade_parto, categoria_idade_gestacional, categoria_peso, nivel_risco_neonatal,
+  count(*) AS total_nascimentos, count(*) FILTER (WHERE apgar5 >= 7) AS apgar5_bom,
+  avg(peso) AS peso_medio, avg(apgar5) AS apgar5_medio, avg(semanas_gestacao) AS semanas_medias,
+  stddev_samp(peso) AS desvio_peso, stddev_samp(apgar5) AS desvio_apgar5
+FROM star_births GROUP BY ALL
+"""
+
+_DATED = "(SELECT * FROM star_births WHERE data_nascimento IS NOT NULL)"
+
+SOCIAL_INEQUALITY_SQL = f"""
+SELECT regiao, raca_cor, nivel_escolaridade, vulnerabilidade_social, count(*) AS total_nascimentos,
+  count(*) FILTER (WHERE prenatal_adequado) / count(*) AS frac_prenatal_adequado,
+  count(*) FILTER (WHERE eh_cesareo) / count(*) AS frac_cesarea,
+  count(*) FILTER (WHERE eh_prematuro) / count(*) AS frac_prematuro,
+  count(*) FILTER (WHERE peso < 2500) / count(*) AS frac_baixo_peso,
+  count(*) FILTER (WHERE prenatal_adequado AND apgar5 >= 7 AND peso >= 2500) / count(*)
+    AS frac_desfecho_otimo,
+  avg(peso) AS peso_medio, avg(apgar5) AS apgar5_medio, avg(semanas_gestacao) AS semanas_medias,
+  CASE vulnerabilidade_social WHEN 'Alta Vulnerabilidade' THEN 'Grupo de Alto Risco Social'
+       WHEN 'Baixa Vulnerabilidade' THEN 'Grupo de Baixo Risco Social'
+       ELSE 'Grupo de Risco Intermediário' END AS grupo_risco_social
+FROM {_DATED} GROUP BY regiao, raca_cor, nivel_escolaridade, vulnerabilidade_social
+"""
+
+GEOGRAPHIC_VARIATION_SQL = f"""
+SELECT uf, regiao, eh_capital, nivel_desenvolvimento, count(*) AS total_nascimentos,
+  {_pct_sql('eh_cesareo')} AS taxa_cesarea, {_pct_sql('eh_prematuro')} AS taxa_prematuridade,
+  {_pct_sql('gestacao_alto_risco')} AS taxa_gestacao_alto_risco,
+  {_pct_sql('prenatal_adequado')} AS taxa_prenatal_adequado,
+  {_pct_sql('apgar5 >= 7')} AS taxa_apgar5_bom,
+  avg(peso) AS peso_medio, avg(idade_mae) AS idade_media_mae,
+  stddev_samp(peso) AS desvio_peso, stddev_samp(idade_mae) AS desvio_idade,
+  CAST(rank() OVER (ORDER BY count(*) FILTER (WHERE prenatal_adequado) / count(*) DESC) AS INTEGER)
+    AS ranking_prenatal,
+  CAST(rank() OVER (ORDER BY avg(peso) DESC NULLS LAST) AS INTEGER) AS ranking_peso
+FROM {_DATED} GROUP BY uf, regiao, eh_capital, nivel_desenvolvimento
+"""
+
+SEASONAL_TREND_SQL = f"""
+WITH g AS (
+  SELECT ano, mes, trimestre, estacao, count(*) AS total_nascimentos,
+    {_pct_sql('eh_cesareo')} AS taxa_cesarea, {_pct_sql('eh_prematuro')} AS taxa_prematuridade,
+    avg(peso) AS peso_medio, count(*) FILTER (WHERE eh_cesareo) / count(*) AS f
+  FROM {_DATED} GROUP BY ALL)
+SELECT ano, mes, trimestre, estacao, total_nascimentos, taxa_cesarea, taxa_prematuridade, peso_medio,
+  peso_medio - lag(peso_medio) OVER (ORDER BY ano, mes) AS variacao_peso,
+  f - lag(f) OVER (ORDER BY ano, mes) AS variacao_cesarea
+FROM g
+"""
+
+RISK_FACTORS_SQL = f"""
+WITH g AS (
+  SELECT gestacao_alto_risco, vulnerabilidade_social, complexidade_parto, count(*) AS total_nascimentos,
+    {_pct_sql("nivel_risco_neonatal = 'Alto Risco'")} AS taxa_alto_risco_neonatal,
+    {_pct_sql('apgar5 < 7')} AS taxa_apgar5_baixo, {_pct_sql('peso < 2500')} AS taxa_baixo_peso,
+    {_pct_sql('eh_prematuro')} AS taxa_prematuridade, avg(peso) AS peso_medio,
+    count(*) FILTER (WHERE nivel_risco_neonatal = 'Alto Risco') AS h
+  FROM {_DATED} GROUP BY ALL),
+t AS (SELECT sum(total_nascimentos) AS n, sum(h) AS h FROM g)
+SELECT g.* EXCLUDE (h), {rounded('100 * g.total_nascimentos', 't.n', 2)} AS perc_populacao,
+  {rounded('g.h * t.n', 'g.total_nascimentos * t.h', 3)} AS risco_relativo
+FROM g, t
+"""
+
+STATE_SCORECARD_SQL = f"""
+WITH g AS (
+  SELECT uf, regiao, count(*) AS n, avg(peso) AS peso_medio, avg(idade_mae) AS idade_media_mae,
+    count(*) FILTER (WHERE eh_cesareo) AS c, count(*) FILTER (WHERE eh_prematuro) AS p,
+    count(*) FILTER (WHERE prenatal_adequado) AS pn, count(*) FILTER (WHERE peso < 2500) AS lw,
+    count(*) FILTER (WHERE apgar5_normal) AS ap
+  FROM {_DATED} GROUP BY uf, regiao),
+r AS (
+  SELECT *, 100.0 * c / n AS rc, 100.0 * p / n AS rp, 100.0 * pn / n AS rpn, 100.0 * lw / n AS rlw,
+    100.0 * ap / n AS rap FROM g),
+a AS (
+  SELECT *,
+    CASE WHEN rc BETWEEN 10 AND 15 THEN 'Adequada' WHEN rc < 10 THEN 'Baixa' ELSE 'Excessiva' END AS ac,
+    CASE WHEN rp < 10 THEN 'Adequada' WHEN rp < 15 THEN 'Limítrofe' ELSE 'Elevada' END AS ap_,
+    CASE WHEN rpn >= 80 THEN 'Adequada' WHEN rpn >= 60 THEN 'Intermediária' ELSE 'Inadequada' END AS apn,
+    CASE WHEN rlw < 10 THEN 'Adequada' ELSE 'Elevada' END AS alw,
+    CASE WHEN rap >= 95 THEN 'Excelente' WHEN rap >= 90 THEN 'Adequada' ELSE 'Necessita Melhoria' END AS aap
+  FROM r)
+SELECT uf, regiao, n AS total_nascimentos, peso_medio, idade_media_mae,
+  {rounded('100 * c', 'n', 2)} AS taxa_cesarea, {rounded('100 * p', 'n', 2)} AS taxa_prematuridade,
+  {rounded('100 * pn', 'n', 2)} AS taxa_prenatal_adequado,
+  {rounded('100 * lw', 'n', 2)} AS taxa_baixo_peso, {rounded('100 * ap', 'n', 2)} AS taxa_apgar5_normal,
+  ac AS avaliacao_cesarea, ap_ AS avaliacao_prematuridade, apn AS avaliacao_prenatal,
+  alw AS avaliacao_baixo_peso, aap AS avaliacao_apgar,
+  CAST((CASE WHEN ac = 'Adequada' THEN 25 ELSE 0 END) + (CASE WHEN ap_ = 'Adequada' THEN 25 ELSE 0 END)
+       + (CASE WHEN apn = 'Adequada' THEN 25 ELSE 0 END) + (CASE WHEN aap = 'Excelente' THEN 25 ELSE 0 END)
+       AS INTEGER) AS score_qualidade
+FROM a
+"""
+
+ROBSON_AUDIT_SQL = f"""
+WITH g AS (
+  SELECT tprobson, count(*) AS n, count(*) FILTER (WHERE eh_cesareo) AS c, avg(peso) AS peso_medio,
+    count(*) FILTER (WHERE apgar5_normal) AS ap
+  FROM {_DATED} GROUP BY tprobson),
+t AS (SELECT sum(n) AS n, sum(c) AS c FROM g)
+SELECT g.tprobson, g.n AS total_nascimentos, {rounded('100 * g.c', 'g.n', 2)} AS taxa_cesarea,
+  {rounded('100 * g.n', 't.n', 2)} AS perc_nascimentos,
+  {rounded('100 * g.c', 't.c', 2)} AS perc_cesareas, g.peso_medio,
+  {rounded('100 * g.ap', 'g.n', 2)} AS taxa_apgar5_normal,
+  CASE WHEN g.tprobson IN ('1', '3') THEN 'Baixo Risco' WHEN g.tprobson IN ('5', '6', '7') THEN 'Alto Risco'
+       WHEN g.tprobson IN ('8', '10') THEN 'Muito Alto Risco' ELSE 'Risco Intermediário' END
+    AS categoria_risco_robson
+FROM g, t WHERE g.tprobson IN ('1','2','3','4','5','6','7','8','9','10')
+"""
+
+QUALITY_TREND_SQL = f"""
+WITH g AS (
+  SELECT ano, mes, count(*) AS total_nascimentos, count(*) FILTER (WHERE eh_cesareo) AS c,
+    {_pct_sql('eh_cesareo')} AS taxa_cesarea, {_pct_sql('eh_prematuro')} AS taxa_prematuridade,
+    {_pct_sql('prenatal_adequado')} AS taxa_prenatal_adequado, avg(peso) AS peso_medio
+  FROM {_DATED} GROUP BY ano, mes),
+l AS (SELECT *, lag(taxa_cesarea) OVER w AS taxa_cesarea_anterior, lag(c) OVER w AS c0,
+        lag(total_nascimentos) OVER w AS n0 FROM g WINDOW w AS (ORDER BY ano, mes))
+SELECT ano, mes, total_nascimentos, taxa_cesarea, taxa_prematuridade, taxa_prenatal_adequado,
+  peso_medio, taxa_cesarea_anterior,
+  CASE WHEN n0 IS NULL THEN 'Estável'
+       WHEN CAST(c AS HUGEINT) * n0 < CAST(c0 AS HUGEINT) * total_nascimentos THEN 'Melhorando'
+       WHEN CAST(c AS HUGEINT) * n0 > CAST(c0 AS HUGEINT) * total_nascimentos THEN 'Piorando'
+       ELSE 'Estável' END AS tendencia_cesarea
+FROM l
+"""
+
+EQUITY_GAP_SQL = f"""
+WITH g AS (
+  SELECT vulnerabilidade_social, count(*) AS n, {_pct_sql('eh_cesareo')} AS taxa_cesarea,
+    {_pct_sql('prenatal_adequado')} AS taxa_prenatal_adequado,
+    {_pct_sql('eh_prematuro')} AS taxa_prematuridade, {_pct_sql('apgar5_normal')} AS taxa_apgar5_normal,
+    avg(peso) AS peso_medio, count(*) FILTER (WHERE prenatal_adequado) AS pn, sum(peso) AS sp,
+    count(peso) AS np
+  FROM {_DATED} GROUP BY vulnerabilidade_social),
+r AS (SELECT n AS rn, pn AS rpn, sp AS rsp, np AS rnp FROM g
+      WHERE vulnerabilidade_social = 'Baixa Vulnerabilidade')
+SELECT vulnerabilidade_social, n AS total_nascimentos, taxa_cesarea, taxa_prenatal_adequado,
+  taxa_prematuridade, taxa_apgar5_normal, peso_medio,
+  {rounded('100 * (CAST(pn AS HUGEINT) * rn - CAST(rpn AS HUGEINT) * n)', 'CAST(n AS HUGEINT) * rn', 2)}
+    AS gap_prenatal,
+  {rounded('CAST(sp AS HUGEINT) * rnp - CAST(rsp AS HUGEINT) * np', 'CAST(np AS HUGEINT) * rnp', 1)}
+    AS gap_peso,
+  CASE WHEN vulnerabilidade_social = 'Baixa Vulnerabilidade' THEN 'Referência'
+       WHEN abs(100 * (CAST(pn AS HUGEINT) * rn - CAST(rpn AS HUGEINT) * n)) < 10 * CAST(n AS HUGEINT) * rn
+         THEN 'Equidade Adequada'
+       ELSE 'Inequidade Significativa' END AS avaliacao_equidade
+FROM g LEFT JOIN r ON true
+"""

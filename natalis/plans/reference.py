@@ -13,6 +13,7 @@ from natalis.functions.sql_text import with_layers
 from natalis.operators import checks as V
 from natalis.operators import dimensions as DM
 from natalis.operators import fact as FT
+from natalis.operators import marts as MT
 from natalis.operators import reports as R
 from natalis.operators import staging as S
 from natalis.operators import star as ST
@@ -21,6 +22,7 @@ LAYERS = (
     ("stage_births", S.STAGE_BIRTHS_SQL),
     ("latest_record_per_id", S.LATEST_RECORD_PER_ID_SQL),
     ("fact_build", FT.FACT_BUILD_SQL),
+    ("star_births", ST.STAR_BIRTHS_SQL),
 )
 
 _BODIES = {
@@ -67,6 +69,22 @@ _BODIES = {
     "clinical_flags": ST.CLINICAL_FLAGS_SQL,
     "neonatal_risk": ST.NEONATAL_RISK_SQL,
     "robson_risk": ST.ROBSON_RISK_SQL,
+    "maternal_social_profile": ST.MATERNAL_SOCIAL_PROFILE_SQL,
+    "maternal_care_profile": ST.MATERNAL_CARE_PROFILE_SQL,
+    "delivery_profile": ST.DELIVERY_PROFILE_SQL,
+    "star_births": "SELECT * FROM star_births",
+    "summary_by_month": MT.SUMMARY_BY_MONTH_SQL,
+    "summary_by_geography": MT.SUMMARY_BY_GEOGRAPHY_SQL,
+    "summary_by_demography": MT.SUMMARY_BY_DEMOGRAPHY_SQL,
+    "summary_by_clinical": MT.SUMMARY_BY_CLINICAL_SQL,
+    "social_inequality": MT.SOCIAL_INEQUALITY_SQL,
+    "geographic_variation": MT.GEOGRAPHIC_VARIATION_SQL,
+    "seasonal_trend": MT.SEASONAL_TREND_SQL,
+    "risk_factors": MT.RISK_FACTORS_SQL,
+    "state_scorecard": MT.STATE_SCORECARD_SQL,
+    "robson_audit": MT.ROBSON_AUDIT_SQL,
+    "quality_trend": MT.QUALITY_TREND_SQL,
+    "equity_gap": MT.EQUITY_GAP_SQL,
 }
 
 # Queries whose result also carries a run timestamp, compared without it.
