@@ -491,3 +491,14 @@ SELECT uf, ano, mes, nascimentos_atual,
     PARTITION BY uf ORDER BY ano ASC NULLS LAST, mes ASC NULLS LAST)) / 3.0 AS previsao_proximo_mes
 FROM m
 """
+
+DASHBOARD_SLICE_CUBE_SQL = f"""
+WITH b AS (SELECT *, CAST((mes - 1) // 3 + 1 AS INTEGER) AS tri FROM fact_build),
+slices AS (
+  SELECT uf, tri, GROUPING(uf) AS gu, GROUPING(tri) AS gt, count(*) AS total_nascimentos,
+    {mean('peso', 0)} AS peso_medio, count(DISTINCT uf) AS total_estados,
+    {mean('idade_mae', 1)} AS idade_media_mae, count(*) FILTER (WHERE peso < 2500) AS baixo_peso
+  FROM b GROUP BY CUBE (uf, tri))
+SELECT uf, tri AS trimestre, total_nascimentos, peso_medio, total_estados, idade_media_mae, baixo_peso
+FROM slices WHERE NOT (gu = 0 AND uf IS NULL) AND NOT (gt = 0 AND tri IS NULL)
+"""

@@ -249,3 +249,23 @@ SELECT data_nascimento, codmunres, munres, uf, idade_mae, escmae, peso, apgar5,
   CASE parto WHEN '1' THEN 'Vaginal' WHEN '2' THEN 'Cesáreo' ELSE 'Ignorado' END AS tipo_parto
 FROM birth_extract
 """
+
+STAGE_LABELLED_SQL = """
+SELECT id_nascimento,
+  CASE WHEN idade_mae BETWEEN 10 AND 60 THEN idade_mae END AS idade_mae,
+  CASE WHEN peso BETWEEN 500 AND 6000 THEN peso END AS peso,
+  CAST(year(data_nascimento) AS INTEGER) AS ano, CAST(month(data_nascimento) AS INTEGER) AS mes,
+  CAST(day(data_nascimento) AS INTEGER) AS dia,
+  CASE estcivmae WHEN '1' THEN 'Solteira' WHEN '2' THEN 'Casada' WHEN '3' THEN 'Viúva'
+    WHEN '4' THEN 'Separada judicialmente' WHEN '5' THEN 'União consensual' ELSE 'Ignorado' END
+    AS estado_civil,
+  CASE escmae WHEN '1' THEN 'Nenhuma' WHEN '2' THEN 'Fundamental I incompleto'
+    WHEN '3' THEN 'Fundamental I completo' WHEN '4' THEN 'Fundamental II incompleto'
+    WHEN '5' THEN 'Fundamental II completo' WHEN '6' THEN 'Ensino médio incompleto'
+    WHEN '7' THEN 'Ensino médio completo' WHEN '8' THEN 'Superior incompleto'
+    WHEN '9' THEN 'Superior completo' ELSE 'Ignorado' END AS escolaridade,
+  CASE cod_gestacao WHEN '1' THEN 'Menos de 22 semanas' WHEN '2' THEN '22 a 27 semanas'
+    WHEN '3' THEN '28 a 31 semanas' WHEN '4' THEN '32 a 36 semanas' WHEN '5' THEN '37 a 41 semanas'
+    WHEN '6' THEN '42 semanas e mais' ELSE 'Ignorado' END AS duracao_gestacao
+FROM stage_births
+"""

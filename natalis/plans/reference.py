@@ -85,6 +85,11 @@ _BODIES = {
     "robson_audit": MT.ROBSON_AUDIT_SQL,
     "quality_trend": MT.QUALITY_TREND_SQL,
     "equity_gap": MT.EQUITY_GAP_SQL,
+    "expect_accepted_values": V.EXPECT_ACCEPTED_VALUES_SQL,
+    "data_quality_checks": V.DATA_QUALITY_CHECKS_SQL,
+    "data_quality_summary": V.DATA_QUALITY_SUMMARY_SQL,
+    "dashboard_slice_cube": R.DASHBOARD_SLICE_CUBE_SQL,
+    "stage_labelled": S.STAGE_LABELLED_SQL,
 }
 
 # Queries whose result also carries a run timestamp, compared without it.
