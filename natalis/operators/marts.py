@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalis.functions.clinical import robson_risk
-from natalis.functions.rounding import count_if, pct, round_ratio
+from natalis.functions.rounding import count_if, pct, round_half_up, round_ratio
 from natalis.functions.sql_text import rounded
 from natalis.operators.windows import previous_value, rank_over_all
 
@@ -366,7 +366,7 @@ def summary_mart(star: DataFrame, run_ts: Column | None = None) -> DataFrame:
 
 
 def _r(c: str, scale: int) -> Column:
-    return F.round(F.col(c).cast("decimal(38,10)"), scale).cast("double")
+    return round_half_up(F.col(c), scale)
 
 
 def epidemiology_mart(dated: DataFrame, run_ts: Column | None = None) -> DataFrame:
@@ -382,7 +382,7 @@ def epidemiology_mart(dated: DataFrame, run_ts: Column | None = None) -> DataFra
     r = risk_factors(dated)
 
     def pct_of(frac: str) -> Column:
-        return F.round((F.col(frac) * 100).cast("decimal(38,10)"), 2).cast("double")
+        return round_half_up(F.col(frac) * 100, 2)
 
     parts = [
         _slots(s, tag="DESIGUALDADES_SOCIAIS", dims=["regiao", "raca_cor", "nivel_escolaridade",

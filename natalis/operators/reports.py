@@ -14,7 +14,7 @@ from natalis.functions.sql_text import mean, rate, rounded
 from natalis.operators.fact import REGION_CASE_SQL
 from natalis.operators.staging import slice_births
 from natalis.operators.windows import (drift_forecast, moving_average, previous_value,
-                                       top_k)
+                                       share_of_total, top_k)
 
 def _n() -> Column:
     return F.count(F.lit(1))
@@ -116,7 +116,7 @@ def top_states_weight(fact: DataFrame, k: int = 15) -> DataFrame:
 
 
 def _share(count: str, scale: int) -> Column:
-    return pct(F.col(count), F.sum(count).over(Window.partitionBy()), scale)
+    return share_of_total(F.col(count), scale)
 
 
 def weight_distribution(fact: DataFrame) -> DataFrame:

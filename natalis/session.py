@@ -12,6 +12,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce shuffle partitions towards the advisory size rather than the
+    # default parallelism, so large inputs get ~128 MB partitions.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -34,6 +38,17 @@ def build_session(app_name: str = "natalis", master: str | None = None,
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(shuffled_bytes: int, target_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partition count for a job that shuffles ``shuffled_bytes``.
+
+    Adaptive execution can merge small partitions but cannot split large ones
+    (except skewed join partitions), so the initial count should be sized for
+    the largest shuffle: about one partition per ``target_bytes``.
+    """
+    return max(minimum, -(-shuffled_bytes // target_bytes))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
