@@ -12,9 +12,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Coalesce shuffle partitions towards the advisory size rather than the
-    # default parallelism, so large inputs get ~128 MB partitions.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Target size of coalesced and split (skewed) shuffle partitions.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
