@@ -92,7 +92,7 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     file whole (``wholetext``): it suits files of registry size (one state and
     month). Lines are then exploded and numbered from 1.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"), "value"))
     exploded = files.select("file_name", "value", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
     # A trailing newline leaves one empty element after the last line.

@@ -78,3 +78,24 @@ def test_restart_gives_the_one_shot_result(spark, odd_dir):
     assert spark_rows(done.select(*cols))[1] == want
     again = restartable.ingest_in_batches(spark, lines, target, files_per_batch=100)
     assert spark_rows(again.select(*cols))[1] == want
+
+
+def test_files_on_disk_ingest_like_lines(spark, tmp_path):
+    # Made-up delivered files, one with carriage returns, one with a reordered header.
+    header = ";".join(f.upper() for f in RAW_FIELDS)
+    values = [str(i) for i in range(len(RAW_FIELDS))]
+    files = {
+        "DNSP202301.csv": [header, ";".join(values), "", "1;2", ";".join(values)],
+        "DNRJ202301.csv": [";".join(reversed(RAW_FIELDS)) + "\r",
+                           ";".join(reversed(values)) + "\r"],
+    }
+    rows = []
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        rows += [(name, i + 1, line) for i, line in enumerate(lines)]
+    from_lines = RF.registry_csv_ingest(
+        spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    from_files = RF.csv_ingest(spark, str(tmp_path))
+    cols = [*RAW_FIELDS, "source_file", "line_no"]
+    assert spark_rows(from_files, cols)[1] == spark_rows(from_lines, cols)[1]
+    assert from_files.count() == 3
