@@ -69,7 +69,8 @@ def extract_staging(spark: SparkSession, base: str) -> DataFrame:
 
 def null_out_of_range(spark: SparkSession, base: str) -> DataFrame:
     """Staged rows with implausible ages and weights set to NULL."""
-    return S.null_out_of_range(StoredLayers(spark, base).staged).select("id_nascimento", "idade_mae", "peso")
+    staged = StoredLayers(spark, base).staged
+    return S.null_out_of_range(staged).select("id_nascimento", "idade_mae", "peso")
 
 
 def stage_labelled(spark: SparkSession, base: str) -> DataFrame:
@@ -130,15 +131,18 @@ def _labels(spark: SparkSession, base: str, names: tuple[str, ...]) -> DataFrame
 
 
 def maternal_age_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Eight-band maternal age and obstetric age risk of every latest birth."""
     return _labels(spark, base, ("faixa_etaria_detalhada", "risco_obstetrico_idade"))
 
 
 def maternal_social_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Schooling, marital status, race, social vulnerability and demographic segment."""
     return _labels(spark, base, ("nivel_escolaridade", "situacao_civil", "raca_cor",
                                  "vulnerabilidade_social", "segmento_demografico_completo"))
 
 
 def maternal_care_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Prenatal adequacy, care profile, reproductive history and four maternal flags."""
     return _labels(spark, base, ("adequacao_prenatal", "experiencia_reprodutiva_total",
                                  "classificacao_gestacional", "perfil_parto_historico",
                                  "perfil_cuidado_materno", "gestacao_alto_risco",
@@ -146,11 +150,13 @@ def maternal_care_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def neonatal_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Gestational-age, weight and Apgar bands and the neonatal risk level."""
     return _labels(spark, base, ("categoria_idade_gestacional", "categoria_peso",
                                  "categoria_apgar1", "categoria_apgar5", "nivel_risco_neonatal"))
 
 
 def delivery_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded delivery, plurality, labour onset and anomaly, with complexity and care quality."""
     return _labels(spark, base, ("modalidade_parto", "modalidade_gravidez",
                                  "modalidade_inicio_parto", "presenca_anomalia",
                                  "complexidade_parto", "qualidade_assistencial",
@@ -158,6 +164,7 @@ def delivery_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clinical_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Seven never-NULL clinical booleans of every latest birth."""
     return _labels(spark, base, ("eh_cesareo", "eh_prematuro", "eh_baixo_peso", "apgar5_normal",
                                  "prenatal_adequado", "tem_anomalia", "gestacao_multipla"))
 
@@ -174,26 +181,32 @@ def robson_risk(spark: SparkSession, base: str) -> DataFrame:
 # --- dimensions and star --------------------------------------------------------------
 
 def dim_time(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar dimension over the observed birth dates."""
     return D.dim_time(StoredLayers(spark, base).staged)
 
 
 def state_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Region, development level, population size and coastline of each observed state."""
     return D.state_profile(StoredLayers(spark, base).staged)
 
 
 def municipality_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Births, rank within the state, capital flag and urban class per municipality."""
     return D.municipality_ranking(StoredLayers(spark, base).staged)
 
 
 def dim_geography(spark: SparkSession, base: str) -> DataFrame:
+    """Geography dimension of residence municipalities with a dense key."""
     return D.dim_geography(StoredLayers(spark, base).staged)
 
 
 def dim_mother(spark: SparkSession, base: str) -> DataFrame:
+    """Mother-profile dimension with every maternal classification and a dense key."""
     return D.dim_mother(StoredLayers(spark, base).staged)
 
 
 def dim_clinical(spark: SparkSession, base: str) -> DataFrame:
+    """Clinical-profile dimension with every clinical classification and a dense key."""
     return D.dim_clinical(StoredLayers(spark, base).staged)
 
 
@@ -205,62 +218,77 @@ def star_births(spark: SparkSession, base: str) -> DataFrame:
 # --- marts ----------------------------------------------------------------------------
 
 def summary_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly summary of the star (births without a date form one group)."""
     return A.summary_by_month(StoredLayers(spark, base).star)
 
 
 def summary_by_geography(spark: SparkSession, base: str) -> DataFrame:
+    """Summary per state, region and capital flag with three global ranks."""
     return A.summary_by_geography(StoredLayers(spark, base).star)
 
 
 def summary_by_demography(spark: SparkSession, base: str) -> DataFrame:
+    """Summary per detailed age band, schooling level and vulnerability."""
     return A.summary_by_demography(StoredLayers(spark, base).star)
 
 
 def summary_by_clinical(spark: SparkSession, base: str) -> DataFrame:
+    """Summary per delivery mode, gestational band, weight band and neonatal risk."""
     return A.summary_by_clinical(StoredLayers(spark, base).star)
 
 
 def social_inequality(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome fractions per region, race, schooling and vulnerability."""
     return A.social_inequality(StoredLayers(spark, base).dated_star)
 
 
 def geographic_variation(spark: SparkSession, base: str) -> DataFrame:
+    """Care and outcome rates per state, region, capital flag and development level."""
     return A.geographic_variation(StoredLayers(spark, base).dated_star)
 
 
 def seasonal_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly rates with change from the previous month row."""
     return A.seasonal_trend(StoredLayers(spark, base).dated_star)
 
 
 def risk_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome rates, population share and relative risk per risk-factor group."""
     return A.risk_factors(StoredLayers(spark, base).dated_star)
 
 
 def state_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Care-quality rates graded against targets, with a 0-100 score, per state."""
     return A.state_scorecard(StoredLayers(spark, base).dated_star)
 
 
 def robson_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Caesarean audit per Robson group with shares of all births and caesareans."""
     return A.robson_audit(StoredLayers(spark, base).dated_star)
 
 
 def quality_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly care rates with the caesarean trend against the previous month row."""
     return A.quality_trend(StoredLayers(spark, base).dated_star)
 
 
 def equity_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Care and outcome gaps of each vulnerability level to the low-vulnerability group."""
     return A.equity_gap(StoredLayers(spark, base).dated_star)
 
 
 def summary_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The four summaries in one tagged table."""
     return A.summary_mart(StoredLayers(spark, base).star)
 
 
 def epidemiology_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The four epidemiology sections in one tagged table."""
     return A.epidemiology_mart(StoredLayers(spark, base).dated_star)
 
 
 def care_quality_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The four care-quality sections in one tagged table."""
     return A.care_quality_mart(StoredLayers(spark, base).dated_star)
 
 
@@ -271,67 +299,83 @@ def _fact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_options(spark: SparkSession, base: str) -> DataFrame:
+    """States present in the fact, for a state selector."""
     return R.state_options(_fact(spark, base))
 
 
 def slice_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of the whole fact (see the operator for state and quarter slices)."""
     return R.slice_kpis(_fact(spark, base))
 
 
 def slice_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Births per calendar month, years pooled."""
     return R.slice_by_month(_fact(spark, base))
 
 
 def slice_top_states(spark: SparkSession, base: str) -> DataFrame:
+    """The ten states with most births."""
     return R.slice_top_states(_fact(spark, base))
 
 
 def slice_weight_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Births per dashboard weight band."""
     return R.slice_weight_mix(_fact(spark, base))
 
 
 def slice_age_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Births per dashboard maternal age band."""
     return R.slice_age_mix(_fact(spark, base))
 
 
 def dashboard_slice_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of every state and quarter slice and their totals."""
     return R.dashboard_slice_cube(_fact(spark, base))
 
 
 def top_states_weight(spark: SparkSession, base: str) -> DataFrame:
+    """The fifteen states with most births and their mean weight."""
     return R.top_states_weight(_fact(spark, base))
 
 
 def weight_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Births and share per weight band."""
     return R.weight_distribution(_fact(spark, base))
 
 
 def seasonality(spark: SparkSession, base: str) -> DataFrame:
+    """Births and mean weight per calendar month with Portuguese month names."""
     return R.seasonality(_fact(spark, base))
 
 
 def maternal_age_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Births, mean weight and low-weight rate per maternal age band."""
     return R.maternal_age_profile(_fact(spark, base))
 
 
 def state_risk_map(spark: SparkSession, base: str) -> DataFrame:
+    """Births, low-weight births and rate, and a risk tier per state."""
     return R.state_risk_map(_fact(spark, base))
 
 
 def national_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """National headline figures."""
     return R.national_kpis(_fact(spark, base))
 
 
 def regional_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Births, mean weight, low-weight rate and mean age per region."""
     return R.regional_comparison(_fact(spark, base))
 
 
 def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of the raw, staged and fact layers."""
     layers = StoredLayers(spark, base)
     return R.layer_row_counts(layers.raw, layers.staged, layers.fact)
 
 
 def verification_summary(spark: SparkSession, base: str) -> DataFrame:
+    """States covered, mean weight and mean age of the fact after a build."""
     return R.verification_summary(_fact(spark, base))
 
 
@@ -352,48 +396,59 @@ def ingest_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weight_category_share(spark: SparkSession, base: str) -> DataFrame:
+    """Births and share per stored weight category."""
     return R.weight_category_share(_fact(spark, base))
 
 
 def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One-row profile of the fact."""
     return R.dataset_profile(_fact(spark, base))
 
 
 def dataset_profile_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct facilities, municipalities and states of the fact."""
     return R.dataset_profile_approx(_fact(spark, base))
 
 
 def state_national_share(spark: SparkSession, base: str) -> DataFrame:
+    """The ten largest states with their share of national births."""
     return R.state_national_share(_fact(spark, base))
 
 
 def who_low_weight_check(spark: SparkSession, base: str) -> DataFrame:
+    """Weight-category shares against the 10% WHO low-weight limit."""
     return R.who_low_weight_check(_fact(spark, base))
 
 
 def monthly_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Births per calendar month with change from the previous month row."""
     return R.monthly_growth(_fact(spark, base))
 
 
 def maternal_age_share(spark: SparkSession, base: str) -> DataFrame:
+    """Births, share, mean weight and low-weight rate per maternal age group."""
     return R.maternal_age_share(_fact(spark, base))
 
 
 def management_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Low-weight, teenage and poor-prenatal rates, mean Apgar and a tier per state."""
     return R.management_indicators(_fact(spark, base))
 
 
 def health_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """States whose low-weight or teenage rate exceeds mean plus two deviations."""
     return R.health_alerts(_fact(spark, base))
 
 
 def birth_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Births per state and month with moving average, year-ago value and projection."""
     return R.birth_trends(_fact(spark, base))
 
 
 # --- checks and monitoring ------------------------------------------------------------
 
 def data_quality_checks(spark: SparkSession, base: str) -> DataFrame:
+    """The ten standard data-quality checks over staging and the fact."""
     layers = StoredLayers(spark, base)
     return V.data_quality_checks(layers.staged, layers.fact)
 
@@ -408,42 +463,51 @@ def data_quality_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def expect_unique_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Birth ids occurring more than once in staging or the fact."""
     layers = StoredLayers(spark, base)
     return V.expect_unique_ids(layers.staged, layers.fact)
 
 
 def expect_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """NULL counts of the required columns of staging and the fact."""
     layers = StoredLayers(spark, base)
     return V.expect_not_null(layers.staged, layers.fact)
 
 
 def expect_accepted_values(spark: SparkSession, base: str) -> DataFrame:
+    """Values outside each labelled column's accepted set."""
     layers = StoredLayers(spark, base)
     return V.expect_accepted_values(layers.staged, layers.fact)
 
 
 def expect_range(spark: SparkSession, base: str) -> DataFrame:
+    """Weights and ages outside their valid ranges in staging and the fact."""
     layers = StoredLayers(spark, base)
     return V.expect_range(layers.staged, layers.fact)
 
 
 def weight_assertion(spark: SparkSession, base: str) -> DataFrame:
+    """Staged births with a missing or implausible weight."""
     return V.weight_assertion(StoredLayers(spark, base).staged)
 
 
 def regional_volume_assertion(spark: SparkSession, base: str) -> DataFrame:
+    """Regions with fewer births than the minimum."""
     return V.regional_volume_assertion(_fact(spark, base))
 
 
 def field_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Completeness of the key staged fields, graded."""
     return V.field_completeness(StoredLayers(spark, base).staged)
 
 
 def integrity_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of fact births that reach the star, graded."""
     return V.integrity_rate(_fact(spark, base))
 
 
 def outlier_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Outliers of age, weight and gestation among staged rows."""
     return V.outlier_rates(StoredLayers(spark, base).staged)
 
 
@@ -453,11 +517,13 @@ def _dims(layers: Layers):
 
 
 def table_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, one distinct count and date range per built table."""
     layers = StoredLayers(spark, base)
     return M.table_profiles(layers.staged, layers.fact, *_dims(layers))
 
 
 def coverage_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Total rows, states, months spanned and dimensions of a build."""
     layers = StoredLayers(spark, base)
     geo, mother, clinical = _dims(layers)
     profiles = M.table_profiles(layers.staged, layers.fact, geo, mother, clinical)
@@ -465,6 +531,7 @@ def coverage_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monitoring_metrics_mart(spark: SparkSession, base: str) -> DataFrame:
+    """All monitoring metrics in one tagged table."""
     layers = StoredLayers(spark, base)
     return M.monitoring_metrics_mart(layers.staged, layers.fact, *_dims(layers))
 
