@@ -4,7 +4,6 @@ import math
 
 import pandas as pd
 import pytest
-from helpers import spark_rows
 from pyspark.sql import functions as F
 
 from natalis.operators import marts as A
