@@ -99,3 +99,17 @@ def test_files_on_disk_ingest_like_lines(spark, tmp_path):
     cols = [*RAW_FIELDS, "source_file", "line_no"]
     assert spark_rows(from_files, cols)[1] == spark_rows(from_lines, cols)[1]
     assert from_files.count() == 3
+
+
+def test_unfinished_batch_is_never_read(spark, odd_dir):
+    lines = read_registry_lines(spark, odd_dir)
+    want = spark_rows(RF.registry_csv_ingest(lines))[1]
+    target = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "raw")
+    restartable.ingest_in_batches(spark, lines, target, files_per_batch=60, max_batches=1)
+    # A batch that stopped after writing its rows but before its commit record.
+    first_file = sorted(r[0] for r in lines.select("file_name").distinct().collect())[-1]
+    orphan = RF.registry_csv_ingest(lines.where(lines.file_name == first_file))
+    orphan.write.parquet(os.path.join(target, "data", "batch=unfinished"))
+    done = restartable.ingest_in_batches(spark, lines, target, files_per_batch=60)
+    cols = [*RAW_FIELDS, "source_file", "line_no"]
+    assert spark_rows(done.select(*cols))[1] == want
