@@ -17,6 +17,7 @@ from natalis.operators import marts as MT
 from natalis.operators import reports as R
 from natalis.operators import staging as S
 from natalis.operators import star as ST
+from natalis.sources import registry_files as RF
 
 LAYERS = (
     ("stage_births", S.STAGE_BIRTHS_SQL),
@@ -105,6 +106,7 @@ def reference_sql() -> dict[str, str]:
     """Full reference query of every job that has one (without run stamps)."""
     out = {name: with_layers(body, *LAYERS) for name, body in _BODIES.items()}
     out["extract_staging"] = S.EXTRACT_STAGING_SQL
+    out["ingest_reconciliation"] = RF.INGEST_RECONCILIATION_SQL
     return out
 
 

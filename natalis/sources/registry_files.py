@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from natalis.schema import RAW_FIELDS
 
 ACCEPTED, EMPTY, WRONG_FIELDS, NO_HEADER = "aceita", "vazia", "campos", "sem_cabecalho"
+HEADER = "cabecalho"
+REJECTED = (EMPTY, WRONG_FIELDS, NO_HEADER)
 
 
 def _strip_cr(line):
@@ -24,7 +26,8 @@ def _strip_cr(line):
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its file's field positions and a status.
+    """Every line with its file's field positions and a status (headers included,
+    so that a file with no data lines still has a row).
 
     Output: ``file_name``, ``line_no``, ``fields`` (array), ``status`` and one
     ``_pos_<field>`` column per raw field (0 when the header lacks it).
@@ -35,10 +38,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                .select("file_name", F.size(header_names).alias("n_header"),
                        *[F.array_position(header_names, f).cast("int").alias(f"_pos_{f}")
                          for f in RAW_FIELDS]))
-    data = text.where(F.col("line_no") != 1)
-    joined = data.join(headers, on="file_name", how="left")
+    joined = text.join(headers, on="file_name", how="left")
     fields = F.split(F.col("text"), ";", -1)
-    status = (F.when(F.col("text") == "", EMPTY)
+    status = (F.when(F.col("line_no") == 1, HEADER)
+              .when(F.col("text") == "", EMPTY)
               .when(F.col("n_header").isNull(), NO_HEADER)
               .when(F.size(fields) != F.col("n_header"), WRONG_FIELDS)
               .otherwise(ACCEPTED))
@@ -66,7 +69,7 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     reason = None
     for k, v in reasons.items():
         reason = F.when(F.col("status") == k, v) if reason is None else reason.when(F.col("status") == k, v)
-    return (classified.where(F.col("status") != ACCEPTED)
+    return (classified.where(F.col("status").isin(*REJECTED))
             .select("file_name", "line_no", reason.alias("motivo"), F.col("text").alias("linha")))
 
 
@@ -74,7 +77,7 @@ def ingest_reconciliation(classified: DataFrame) -> DataFrame:
     """Per delivered file: data lines, accepted, rejected and empty lines."""
     st = F.col("status")
     return classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("linhas_dados"),
+        F.count(F.when(st != HEADER, 1)).alias("linhas_dados"),
         F.count(F.when(st == ACCEPTED, 1)).alias("linhas_aceitas"),
         F.count(F.when(st.isin(WRONG_FIELDS, NO_HEADER), 1)).alias("linhas_rejeitadas"),
         F.count(F.when(st == EMPTY, 1)).alias("linhas_vazias"))
@@ -105,3 +108,19 @@ def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Raw records from delivered ``;``-delimited files under ``path``, fields
     matched by each file's own header."""
     return registry_csv_ingest(read_delivered_files(spark, path))
+
+
+# Reference SQL (DuckDB) over ``registry_lines``.
+
+INGEST_RECONCILIATION_SQL = r"""
+WITH t AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text FROM registry_lines),
+h AS (SELECT file_name, len(string_split(text, ';')) AS nh FROM t WHERE line_no = 1),
+d AS (SELECT t.file_name, t.line_no, t.text, h.nh FROM t LEFT JOIN h USING (file_name))
+SELECT file_name, count(*) FILTER (WHERE line_no <> 1) AS linhas_dados,
+  count(*) FILTER (WHERE line_no <> 1 AND text <> '' AND nh IS NOT NULL
+                   AND len(string_split(text, ';')) = nh) AS linhas_aceitas,
+  count(*) FILTER (WHERE line_no <> 1 AND text <> ''
+                   AND (nh IS NULL OR len(string_split(text, ';')) <> nh)) AS linhas_rejeitadas,
+  count(*) FILTER (WHERE line_no <> 1 AND text = '') AS linhas_vazias
+FROM d GROUP BY file_name
+"""

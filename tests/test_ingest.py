@@ -113,3 +113,13 @@ def test_unfinished_batch_is_never_read(spark, odd_dir):
     done = restartable.ingest_in_batches(spark, lines, target, files_per_batch=60)
     cols = [*RAW_FIELDS, "source_file", "line_no"]
     assert spark_rows(done.select(*cols))[1] == want
+
+
+def test_header_only_file_is_reconciled(spark):
+    # Made-up delivery: one file with only its header line.
+    header = ";".join(RAW_FIELDS)
+    lines = spark.createDataFrame([("EMPTY.csv", 1, header)], "file_name string, line_no long, line string")
+    got = RF.ingest_reconciliation(RF.classify_lines(lines)).collect()
+    assert [tuple(r) for r in got] == [("EMPTY.csv", 0, 0, 0, 0)]
+    assert RF.registry_csv_ingest(lines).count() == 0
+    assert RF.rejected_lines(RF.classify_lines(lines)).count() == 0
