@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = "^[0-9]+$"
+# \z is the very end; $ would let a line break follow.
+_DIGITS = r"^[0-9]+\z"
 
 
 def clean_text(c: Column) -> Column:
@@ -35,7 +36,7 @@ def code(c: Column) -> Column:
 def ddmmyyyy_date(c: Column) -> Column:
     """Exactly eight digits forming a valid ``ddMMyyyy`` date, else NULL."""
     t = F.trim(c)
-    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, "ddMMyyyy"))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "ddMMyyyy"))
 
 
 def sex_label(c: Column) -> Column:

@@ -7,6 +7,8 @@ Jobs are thin: they read the tables, build the layers they need (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -555,8 +557,9 @@ def incremental_fact_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def registry_ingest_restartable(spark: SparkSession, base: str) -> DataFrame:
     """Batch-by-batch, resumable ingestion of the delivered files into a raw table
-    under the warehouse directory (one target per input)."""
+    under the warehouse directory. A source has one target, so files that arrive
+    later add only their own rows."""
     lines = tables.read_registry_lines(spark, base)
-    sig = input_signature(spark, tables.table_path(base, "registry_lines"))
-    target = f"{warehouse_dir(spark)}/registry_raw_{sig}"
+    source = hashlib.sha1(tables.table_path(base, "registry_lines").encode()).hexdigest()[:12]
+    target = f"{warehouse_dir(spark)}/registry_raw_{source}"
     return restartable.ingest_in_batches(spark, lines, target)

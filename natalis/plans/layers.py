@@ -69,9 +69,14 @@ class Layers:
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
-    """Short digest of the files that make up a table."""
-    files = sorted(spark.read.parquet(path).inputFiles())
-    return hashlib.sha1("\n".join([path, *files]).encode()).hexdigest()[:12]
+    """Short digest of a table's files: their names, sizes and modification times.
+
+    The files are listed as rows without being opened, and only their count and
+    combined hash reach the driver.
+    """
+    files = spark.read.format("binaryFile").load(path).agg(
+        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(repr((path, *files)).encode()).hexdigest()[:12]
 
 
 class StoredLayers(Layers):
@@ -84,9 +89,8 @@ class StoredLayers(Layers):
     def _stored(self, stem: str, build, refresh: bool = False, **layout) -> DataFrame:
         name = f"{stem}_{self.signature}"
         with _BUILD_LOCK:
-            if refresh or not self.spark.catalog.tableExists(name):
-                sinks.materialize_table(build(), name, **layout)
-        return self.spark.table(name)
+            stored = None if refresh else sinks.published_table(self.spark, name)
+            return sinks.materialize_table(build(), name, **layout) if stored is None else stored
 
     @cached_property
     def staged_with_load(self) -> DataFrame:

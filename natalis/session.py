@@ -67,5 +67,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder where built tables are written (``spark.sql.warehouse.dir``)."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Root folder where built tables are written (``spark.sql.warehouse.dir``).
+
+    Unset, that is a local folder, which only a local session can use.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    master = spark.sparkContext.master
+    if folder.startswith("file:") and folder.endswith("/spark-warehouse") and not (
+            master == "local" or master.startswith("local[")):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder that all executors share")
+    return folder

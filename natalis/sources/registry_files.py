@@ -22,7 +22,7 @@ REJECTED = (EMPTY, WRONG_FIELDS, NO_HEADER)
 
 
 def _strip_cr(line):
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

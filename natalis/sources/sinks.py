@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from natalis.session import warehouse_dir
 
@@ -23,11 +29,11 @@ def materialize_table(df: DataFrame, name: str, partition_by: tuple[str, ...] =
                       balance_key: str | None = None) -> DataFrame:
     """Full refresh of a built table, then read it back.
 
-    The table lives in its own folder under the warehouse directory and is
-    replaced as a whole, as each build recomputes it from the layers below.
-    Returns the stored table so later steps read the written files instead of
-    recomputing the plan (which also cuts the lineage: a lost executor costs a
-    re-read, not a rebuild from raw text).
+    Every build writes a folder of its own and is published by a commit record
+    once it is complete. Nothing is overwritten, so sessions that share the
+    warehouse folder keep reading the build they hold while another replaces it.
+    Returns this build's files, read by path, so later steps do not recompute the
+    plan (a lost executor costs a re-read, not a rebuild from raw text).
     """
     spark = df.sparkSession
     out = df
@@ -40,12 +46,34 @@ def materialize_table(df: DataFrame, name: str, partition_by: tuple[str, ...] =
         out = out.repartitionByRange(*keys)
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = (out.write.mode("overwrite").format("parquet")
-              .option("path", table_location(spark, name)))
+    root, build = table_location(spark, name), uuid.uuid4().hex
+    path = f"{root}/builds/{build}"
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    writer.parquet(path)
+    record = spark.range(1).select(
+        F.lit(path).alias("path"), F.lit(df.schema.json()).alias("schema"), F.current_timestamp().alias("committed_at"))
+    record.write.mode("errorifexists").parquet(f"{root}/commits/{build}")
+    return _read_build(spark, path, df.schema)
+
+
+def _read_build(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    # The schema is given so that a build without rows reads back too.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def published_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The latest complete build of a table, by whichever session; None if there is none."""
+    try:
+        commits = spark.read.schema("path string, schema string, committed_at timestamp").parquet(
+            f"{table_location(spark, name)}/commits/*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    latest = commits.orderBy(F.desc("committed_at"), "path").first()
+    return latest and _read_build(spark, latest["path"], StructType.fromJson(json.loads(latest["schema"])))
 
 
 def clustered_write(fact: DataFrame, name: str = "fct_nascimentos") -> DataFrame:

@@ -16,31 +16,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when a scan yields fewer splits than cores.
-
-    Parquet splits by row group, so a single large row group is read and
-    parsed by one task. Typing raw text is the costliest step of staging, so
-    when the scan has fewer partitions than the session's parallelism the rows
-    are dealt round-robin first. Inputs of many files (the normal case on a
-    cluster) already have enough splits and are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(2 * target)
-    return df
-
-
 def read_birth_records(spark: SparkSession, base: str) -> DataFrame:
     """Raw registry rows as loaded: 34 text fields plus source file and load time."""
-    return spread(spark.read.parquet(table_path(base, "birth_records")).select(
-        *RAW_FIELDS, *LOAD_FIELDS))
+    return spark.read.parquet(table_path(base, "birth_records")).select(*RAW_FIELDS, *LOAD_FIELDS)
 
 
 def read_registry_lines(spark: SparkSession, base: str) -> DataFrame:
     """Delivered files as numbered text lines (line 1 is each file's header)."""
-    return spread(spark.read.parquet(table_path(base, "registry_lines")).select(
-        "file_name", "line_no", "line"))
+    return spark.read.parquet(table_path(base, "registry_lines")).select("file_name", "line_no", "line")
 
 
 def read_birth_extract(spark: SparkSession, base: str) -> DataFrame:
