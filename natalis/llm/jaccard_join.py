@@ -26,9 +26,10 @@ from natalis.llm.components import connected_components
 from natalis.llm.storage import stored
 from natalis.llm.text_arrays import U64, WHITE_SPACE, mix, slices, window_codes, word_codes
 
-# Cuts of the domain for sets with an empty part, by the number of parts: so many
-# leave a chance below 1e-9 that two similar sets agree in empty parts only.
-CUTS = ((3, 8), (6, 6), (12, 4), (40, 2))
+# Sets with an empty part are cut CUTS / parts times. Two similar sets with one
+# element a part, half of them shared, agree in about one filled part of seven, so
+# this leaves a chance below 1e-9 that they agree in empty parts only.
+CUTS = 145
 
 # Documents in which n-grams are counted to find common ones, and from how many
 # on one is common. This steers how much is compared, never what is found.
@@ -75,16 +76,16 @@ def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.nda
     out = []
     for band, largest in bands(shingles.size, percent):
         parts = 2 * largest * (100 - percent) // (100 + percent) + 1
-        if own.size >= 2 * parts:
+        if own.size >= parts:
             out += _cut(own, parts, band << 1)
-        if own.size < 3 * parts:
+        if own.size < 2 * parts:
             out += _cut(shingles, parts, band << 1 | 1)
     return np.concatenate(out)
 
 
 def _cut(shingles: np.ndarray, parts: int, kind: int) -> list[np.ndarray]:
     out = []
-    for cut in range(next((n for most, n in CUTS if parts <= most), 1)):
+    for cut in range(-(-CUTS // parts)):
         place = (mix(shingles ^ U64(cut + 1)) % U64(parts)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         place, first = np.unique(place[order], return_index=True)
