@@ -1,14 +1,18 @@
-"""Complete DuckDB reference queries, keyed by job name.
+"""DuckDB reference queries, keyed by job name.
 
-Each query reads the registry tables registered as views under their own
-names (``birth_records``, ``birth_extract``) and restates the job's result in
-plain SQL. Tests run them and compare with the Spark jobs. Jobs whose output
+Each query restates the job's result in plain SQL over the registry tables,
+registered as views under their own names (``birth_records``,
+``birth_extract``). Reports and marts are restated over the built fact and star
+(views ``fact_build`` and ``star_births``), whose labels have tests of their own.
+Tests run the queries and compare with the Spark jobs. Jobs whose output
 embeds the run time (staging and fact stamps, alert dates) are compared on
 their other columns only, so their queries leave the stamp out.
 """
 
 from __future__ import annotations
 
+import re
+
 from natalis.functions.sql_text import with_layers
 from natalis.operators import checks as V
 from natalis.operators import dimensions as DM
@@ -22,17 +26,13 @@ from natalis.sources import registry_files as RF
 LAYERS = (
     ("stage_births", S.STAGE_BIRTHS_SQL),
     ("latest_record_per_id", S.LATEST_RECORD_PER_ID_SQL),
-    ("fact_build", FT.FACT_BUILD_SQL),
-    ("star_births", ST.STAR_BIRTHS_SQL),
 )
 
 _BODIES = {
     "latest_record_per_id": "SELECT * FROM latest_record_per_id",
     "null_out_of_range": S.NULL_OUT_OF_RANGE_SQL,
     "birth_risk_classes": FT.BIRTH_RISK_CLASSES_SQL,
-    "birth_clinical_flags": FT.BIRTH_CLINICAL_FLAGS_SQL,
     "municipality_metrics": FT.MUNICIPALITY_METRICS_SQL,
-    "municipality_enrich": FT.MUNICIPALITY_ENRICH_SQL,
     "state_options": R.STATE_OPTIONS_SQL,
     "slice_kpis": R.SLICE_KPIS_SQL,
     "slice_by_month": R.SLICE_BY_MONTH_SQL,
@@ -70,10 +70,6 @@ _BODIES = {
     "clinical_flags": ST.CLINICAL_FLAGS_SQL,
     "neonatal_risk": ST.NEONATAL_RISK_SQL,
     "robson_risk": ST.ROBSON_RISK_SQL,
-    "maternal_social_profile": ST.MATERNAL_SOCIAL_PROFILE_SQL,
-    "maternal_care_profile": ST.MATERNAL_CARE_PROFILE_SQL,
-    "delivery_profile": ST.DELIVERY_PROFILE_SQL,
-    "star_births": "SELECT * FROM star_births",
     "summary_by_month": MT.SUMMARY_BY_MONTH_SQL,
     "summary_by_geography": MT.SUMMARY_BY_GEOGRAPHY_SQL,
     "summary_by_demography": MT.SUMMARY_BY_DEMOGRAPHY_SQL,
@@ -96,20 +92,28 @@ _BODIES = {
 # Queries whose result also carries a run timestamp, compared without it.
 STAMPED = {
     "stage_births": ("SELECT * EXCLUDE (loaded_at, source_file) FROM stage_births", "dw_criado_em"),
-    "fact_build": ("SELECT * FROM fact_build", "data_processamento"),
     "health_alerts": (R.HEALTH_ALERTS_SQL, "data_alerta"),
     "dim_time": (DM.DIM_TIME_SQL, "data_criacao"),
 }
 
 
+def _reads_built_tables(sql: str) -> bool:
+    return re.search(r"\b(fact_build|star_births)\b", sql) is not None
+
+
 def reference_sql() -> dict[str, str]:
-    """Full reference query of every job that has one (without run stamps)."""
-    out = {name: with_layers(body, *LAYERS) for name, body in _BODIES.items()}
+    """Reference queries that need the registry tables alone (without run stamps)."""
+    out = {name: with_layers(body, *LAYERS) for name, body in _BODIES.items() if not _reads_built_tables(body)}
     out["extract_staging"] = S.EXTRACT_STAGING_SQL
     out["ingest_reconciliation"] = RF.INGEST_RECONCILIATION_SQL
     return out
 
 
+def built_reference_sql() -> dict[str, str]:
+    """Reference queries that also read the built fact or star."""
+    return {name: with_layers(body, *LAYERS) for name, body in _BODIES.items() if _reads_built_tables(body)}
+
+
 def stamped_reference_sql() -> dict[str, tuple[str, str]]:
     """Reference queries of jobs with a run stamp: (SQL, name of the stamp column)."""
     return {name: (with_layers(body, *LAYERS), stamp) for name, (body, stamp) in STAMPED.items()}

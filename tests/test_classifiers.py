@@ -7,6 +7,7 @@ from natalis.functions import births as B
 from natalis.functions import clinical as C
 from natalis.functions import mother as M
 from natalis.functions.calendar import date_names, date_parts, season
+from natalis.operators.fact import municipality_enrich
 
 
 def _apply(spark, values, fn, type_="int"):
@@ -145,3 +146,59 @@ def test_social_vulnerability(spark, school, civil, age, want):
     got = df.select(M.social_vulnerability(M.schooling_level(F.col("e")),
                                            M.marital_status(F.col("c")), F.col("a"))).first()[0]
     assert got == want
+
+
+def test_maternal_risk_and_flags(spark):
+    assert _apply(spark, [17, 18, 35, 36, None], B.maternal_risk) == [
+        "Alto Risco - Adolescente", "Baixo Risco", "Baixo Risco", "Alto Risco - Idade Avançada", "Baixo Risco"]
+    df = spark.createDataFrame([(2499, 36, 6), (2500, 37, 7), (None, None, None)], "p int, w int, v int")
+    flags = B.birth_flags(F.col("p"), F.col("w"), F.col("v"))
+    assert [tuple(r) for r in df.select(*flags.values()).collect()] == [(1, 1, 1), (0, 0, 0), (0, 0, 0)]
+
+
+@pytest.mark.parametrize("visits,schooling,want", [
+    (7, "Superior", "Alto Cuidado"), (7, "Fundamental Completo", "Médio Cuidado"), (6, "Superior", "Médio Cuidado"),
+    (7, "Não Informado", "Baixo Cuidado"), (3, "Superior", "Baixo Cuidado"), (None, "Superior", "Baixo Cuidado"),
+])
+def test_maternal_care_profile(spark, visits, schooling, want):
+    df = spark.createDataFrame([(visits, schooling)], "v int, e string")
+    assert df.select(M.maternal_care_profile(F.col("v"), F.col("e"))).first()[0] == want
+
+
+@pytest.mark.parametrize("normal,caesarean,want", [
+    (1, 2, "Histórico Cesárea"), (2, 1, "Histórico Normal"), (1, 1, "Histórico Misto"), (None, None, "Primeiro Parto"),
+    (None, 1, "Histórico Cesárea"),
+])
+def test_delivery_history(spark, normal, caesarean, want):
+    df = spark.createDataFrame([(normal, caesarean)], "n int, c int")
+    assert df.select(M.delivery_history(F.col("n"), F.col("c"))).first()[0] == want
+
+
+@pytest.mark.parametrize("mode,plural,band,want", [
+    ("Cesáreo", "Dupla", "Muito Prematuro (28-31)", "Alta Complexidade"),
+    ("Cesáreo", "Dupla", "A Termo (37-41)", "Média Complexidade"),
+    ("Vaginal", "Única", "Pós-termo (42+)", "Média Complexidade"),
+    ("Vaginal", "Única", "A Termo (37-41)", "Baixa Complexidade"),
+])
+def test_delivery_complexity(spark, mode, plural, band, want):
+    df = spark.createDataFrame([(mode, plural, band)], "m string, p string, b string")
+    assert df.select(C.delivery_complexity(F.col("m"), F.col("p"), F.col("b"))).first()[0] == want
+
+
+@pytest.mark.parametrize("visits,apgar,weight,want", [
+    (7, 7, 2500, "Excelente"), (7, 7, 4000, "Boa"), (4, 4, None, "Boa"), (3, 10, 3000, "Necessita Melhoria"),
+    (7, None, 3000, "Necessita Melhoria"),
+])
+def test_care_quality(spark, visits, apgar, weight, want):
+    df = spark.createDataFrame([(visits, apgar, weight)], "v int, a int, p int")
+    assert df.select(C.care_quality(F.col("v"), F.col("a"), F.col("p"))).first()[0] == want
+
+
+def test_births_carry_the_figures_of_their_municipality(spark):
+    births = spark.createDataFrame(
+        [(1, "A", 2000, 4), (2, "A", 3000, 0), (3, "A", 3000, 1), (4, "A", 4000, 0), (5, "B", 3100, 2), (6, None, 2000, 3)],
+        "id int, cod_municipio_nasc string, peso int, score_risco_total int")
+    got = {r["id"]: (r["peso_medio_municipio"], r["taxa_baixo_peso_municipio"], r["score_risco_municipio"],
+                     r["classificacao_municipio"]) for r in municipality_enrich(births).collect()}
+    assert got == {**dict.fromkeys((1, 2, 3, 4), (3000.0, 25.0, 1.25, "Crítico")),
+                   5: (3100.0, 0.0, 2.0, "Baixo Risco"), 6: (None, None, None, "Baixo Risco")}
