@@ -31,9 +31,13 @@ from natalis.llm.text_arrays import U64, WHITE_SPACE, mix, slices, window_codes,
 # this leaves a chance below 1e-9 that they agree in empty parts only.
 CUTS = 145
 
-# Documents in which n-grams are counted to find common ones, and from how many
-# on one is common. This steers how much is compared, never what is found.
-COUNTED_ROWS, COMMON = 20_000, 8
+# An n-gram is common when it occurs in this share of all documents, and in
+# COMMON different ones at least. This steers how much is compared, never what is
+# found. No more than (mean n-grams of a document) / COMMON_SHARE can be common.
+COMMON_SHARE, COMMON = 4e-4, 8
+
+# N-grams that a task holds at a time while it counts them.
+HELD_SHINGLES = 1 << 21
 
 # Nodes of a group that are compared with as many others in one task.
 BLOCK = 256
@@ -97,19 +101,30 @@ def _cut(shingles: np.ndarray, parts: int, kind: int) -> list[np.ndarray]:
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """N-grams that occur in COMMON or more of about COUNTED_ROWS different documents."""
-    share = min(1.0, COUNTED_ROWS / max(1, docs.count()))
+    """N-grams that COMMON_SHARE of all documents have, and COMMON different ones at least.
+
+    Every document is counted. Tasks sum up stretches of HELD_SHINGLES n-grams and
+    send on those that occur twice or more in a stretch, which most do not: a
+    count leaves out occurrences that are alone in theirs. Copies count once a stretch.
+    """
+    def repeated(sets: dict[int, np.ndarray]) -> pd.DataFrame:
+        found, times = np.unique(np.concatenate([*sets.values(), np.zeros(0, U64)]), return_counts=True)
+        return pd.DataFrame({"shingle": found[times > 1].view(np.int64), "times": times[times > 1]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, np.ndarray] = {}
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
-                found, times = np.unique(np.concatenate(shingle_sets(texts[part], width)), return_counts=True)
-                yield pd.DataFrame({"shingle": found.view(np.int64), "times": times})
-
-    picked = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
-    rows = picked.mapInPandas(count, "shingle bigint, times bigint").groupBy("shingle").agg(
-        F.sum("times").alias("times")).where(F.col("times") >= COMMON).select("shingle").toPandas()
+                held.update((set_node(s), s) for s in shingle_sets(texts[part], width))
+                if sum(s.size for s in held.values()) >= HELD_SHINGLES:
+                    yield repeated(held)
+                    held = {}
+        yield repeated(held)
+
+    least = max(COMMON, COMMON_SHARE * docs.count())
+    rows = docs.select("text").mapInPandas(count, "shingle bigint, times bigint").groupBy("shingle").agg(
+        F.sum("times").alias("times")).where(F.col("times") >= least).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(np.int64).view(U64))
 
 

@@ -77,6 +77,12 @@ def test_blocks_of_a_large_group_find_every_link(spark, monkeypatch):
     assert [r[0] for r in got] == [0]
 
 
+def test_common_ngrams_are_counted_over_all_documents(spark):
+    texts = [f"one passage that all share {i} {i}a {i}b" for i in range(40)] + ["copy of one text"] * 40 + ["", None]
+    common = jaccard_join.common_shingles(documents(spark, texts).coalesce(1), 5)
+    assert common.tolist() == jaccard_join.shingle_sets(["one passage that all share"], 5)[0].tolist()
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r.node: r.root for r in connected_components(edges).collect()}
