@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,21 +89,26 @@ def municipality_class(rate: Column) -> Column:
             .when(rate > 5, "Moderado").otherwise("Baixo Risco"))
 
 
-def municipality_enrich(births: DataFrame) -> DataFrame:
-    """Attach metrics of each birth's municipality (by code alone) to every birth.
-
-    The metrics table has one row per municipality code, so the left join can
-    never add rows. It is an aggregate of the births themselves: adaptive
-    execution broadcasts it when its measured size is small and otherwise
-    runs a shuffle join whose skewed partitions (a capital city can hold a
-    large share of births) are split.
-    """
+def municipality_baseline(births: DataFrame) -> DataFrame:
+    """Mean weight, low-weight rate and mean risk score by municipality code."""
     n = F.count(F.lit(1))
-    metrics = (births.where(F.col("cod_municipio_nasc").isNotNull())
+    return (births.where(F.col("cod_municipio_nasc").isNotNull())
                .groupBy("cod_municipio_nasc").agg(
                    F.avg("peso").alias("peso_medio_municipio"),
                    pct(count_if(F.col("peso") < 2500), n).alias("taxa_baixo_peso_municipio"),
                    round_ratio(F.sum("score_risco_total"), n, 2).alias("score_risco_municipio")))
+
+
+def municipality_enrich(births: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+    """Attach metrics of each birth's municipality (by code alone) to every birth.
+
+    ``baseline`` (by default aggregated from the births) has one row per code, so
+    the left join can never add rows. Read from a stored table it is broadcast
+    when small; otherwise the shuffle join splits the partition of a capital that
+    holds a large share of births, which Spark does not do for a side that it
+    aggregates in the same step.
+    """
+    metrics = municipality_baseline(births) if baseline is None else baseline
     joined = births.join(metrics, on="cod_municipio_nasc", how="left")
     return joined.withColumn("classificacao_municipio",
                              municipality_class(F.col("taxa_baixo_peso_municipio")))
@@ -112,9 +119,14 @@ def order_fact_columns(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_LEADING, *rest)
 
 
-def fact_births(latest: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """The birth fact: one row per qualifying id, classified and enriched."""
-    return order_fact_columns(municipality_enrich(classify_births(latest, run_ts)))
+def fact_births(latest: DataFrame, run_ts: Column | None = None,
+                store: Callable[[DataFrame], DataFrame] = lambda baseline: baseline) -> DataFrame:
+    """The birth fact: one row per qualifying id, classified and enriched.
+
+    ``store`` may write the municipality metrics and return the stored table.
+    """
+    births = classify_births(latest, run_ts)
+    return order_fact_columns(municipality_enrich(births, store(municipality_baseline(births))))
 
 
 def documented_fact(labelled: DataFrame) -> DataFrame:

@@ -513,21 +513,16 @@ def outlier_rates(spark: SparkSession, base: str) -> DataFrame:
     return V.outlier_rates(StoredLayers(spark, base).staged)
 
 
-def _dims(layers: Layers):
-    return (D.dim_geography(layers.staged), D.dim_mother(layers.staged),
-            D.dim_clinical(layers.staged))
-
-
 def table_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Rows, one distinct count and date range per built table."""
     layers = StoredLayers(spark, base)
-    return M.table_profiles(layers.staged, layers.fact, *_dims(layers))
+    return M.table_profiles(layers.staged, layers.fact, *layers.counted_dimensions)
 
 
 def coverage_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Total rows, states, months spanned and dimensions of a build."""
     layers = StoredLayers(spark, base)
-    geo, mother, clinical = _dims(layers)
+    geo, mother, clinical = layers.counted_dimensions
     profiles = M.table_profiles(layers.staged, layers.fact, geo, mother, clinical)
     return M.coverage_metrics(profiles, layers.fact, geo)
 
@@ -535,7 +530,7 @@ def coverage_metrics(spark: SparkSession, base: str) -> DataFrame:
 def monitoring_metrics_mart(spark: SparkSession, base: str) -> DataFrame:
     """All monitoring metrics in one tagged table."""
     layers = StoredLayers(spark, base)
-    return M.monitoring_metrics_mart(layers.staged, layers.fact, *_dims(layers))
+    return M.monitoring_metrics_mart(layers.staged, layers.fact, *layers.counted_dimensions)
 
 
 # --- whole builds ---------------------------------------------------------------------
@@ -560,6 +555,23 @@ def registry_ingest_restartable(spark: SparkSession, base: str) -> DataFrame:
     under the warehouse directory. A source has one target, so files that arrive
     later add only their own rows."""
     lines = tables.read_registry_lines(spark, base)
-    source = hashlib.sha1(tables.table_path(base, "registry_lines").encode()).hexdigest()[:12]
-    target = f"{warehouse_dir(spark)}/registry_raw_{source}"
-    return restartable.ingest_in_batches(spark, lines, target)
+    target = f"{warehouse_dir(spark)}/registry_raw_{_source_id(tables.table_path(base, 'registry_lines'))}"
+    return restartable.ingest_in_batches(spark, lines, target).drop("loaded_at")
+
+
+def _source_id(path: str) -> str:
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
+
+
+def fact_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The birth fact from a folder of delivered ``;``-delimited files.
+
+    Files that earlier runs have loaded are not loaded again; new ones add their
+    rows to the folder's raw table. The fact is then rebuilt from that table.
+    """
+    source = _source_id(folder)
+    raw = restartable.ingest_in_batches(
+        spark, RF.read_delivered_files(spark, folder), f"{warehouse_dir(spark)}/registry_raw_{source}")
+    latest = sinks.materialize_table(S.latest_record_per_id(raw), f"stg_sinasc_ultimo_{source}")
+    fact = FT.fact_births(latest, store=lambda baseline: sinks.materialize_table(baseline, f"municipio_metricas_{source}"))
+    return sinks.clustered_write(fact, f"fct_nascimentos_{source}")

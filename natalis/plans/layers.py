@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.operators import fact as fact_ops
-from natalis.operators import staging
+from natalis.operators import dimensions, staging
 from natalis.operators.star import star_births
 from natalis.schema import STAGED_COLUMNS
 from natalis.sources import sinks, tables
@@ -102,17 +102,26 @@ class StoredLayers(Layers):
         # metrics): without it, both sides of that join would de-duplicate.
         return self._stored("stg_sinasc_ultimo", lambda: Layers.latest.func(self))
 
+    def _build_fact(self) -> DataFrame:
+        return fact_ops.fact_births(self.latest, self.run_ts, lambda baseline: sinks.materialize_table(
+            baseline, f"municipio_metricas_{self.signature}"))
+
+    @cached_property
+    def counted_dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Geography, mother and clinical dimensions, stored once per input."""
+        return (self._stored("dim_geografia", lambda: dimensions.dim_geography(self.staged)),
+                self._stored("dim_demografia_mae", lambda: dimensions.dim_mother(self.staged)),
+                self._stored("dim_medico", lambda: dimensions.dim_clinical(self.staged)))
+
     _FACT_LAYOUT = dict(partition_by=("ano", "mes"), sort_within=("uf",),
                         balance_key="id_nascimento")
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._stored("fct_nascimentos", lambda: Layers.fact.func(self),
-                            **self._FACT_LAYOUT)
+        return self._stored("fct_nascimentos", self._build_fact, **self._FACT_LAYOUT)
 
     def refresh_fact(self) -> DataFrame:
         """Rebuild the stored fact (a full refresh) and return it."""
-        fact = self._stored("fct_nascimentos", lambda: Layers.fact.func(self), refresh=True,
-                            **self._FACT_LAYOUT)
+        fact = self._stored("fct_nascimentos", self._build_fact, refresh=True, **self._FACT_LAYOUT)
         self.__dict__["fact"] = fact
         return fact

@@ -7,7 +7,7 @@ from natalis.functions import births as B
 from natalis.functions import clinical as C
 from natalis.functions import mother as M
 from natalis.functions.calendar import date_names, date_parts, season
-from natalis.operators.fact import municipality_enrich
+from natalis.operators.fact import municipality_baseline, municipality_enrich
 
 
 def _apply(spark, values, fn, type_="int"):
@@ -202,3 +202,24 @@ def test_births_carry_the_figures_of_their_municipality(spark):
                      r["classificacao_municipio"]) for r in municipality_enrich(births).collect()}
     assert got == {**dict.fromkeys((1, 2, 3, 4), (3000.0, 25.0, 1.25, "Crítico")),
                    5: (3100.0, 0.0, 2.0, "Baixo Risco"), 6: (None, None, None, "Baixo Risco")}
+
+
+def test_births_of_a_large_municipality_are_split_in_the_join(spark, tmp_path):
+    births = spark.range(60_000).repartition(8).selectExpr(
+        "id", "if(id % 3 > 0, '355030', cast(id % 500 as string)) as cod_municipio_nasc", "3000 as peso",
+        "1 as score_risco_total", "sha2(string(id), 512) as other")
+    municipality_baseline(births).write.parquet(str(tmp_path / "baseline"))
+    small = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        got = municipality_enrich(births, spark.read.parquet(str(tmp_path / "baseline")))
+        assert len(got.collect()) == 60_000
+        assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

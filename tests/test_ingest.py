@@ -6,6 +6,7 @@ import tempfile
 import pandas as pd
 from helpers import rows, spark_rows
 
+from natalis.plans import jobs
 from natalis.schema import RAW_FIELDS
 from natalis.sources import registry_files as RF
 from natalis.sources import restartable
@@ -123,3 +124,18 @@ def test_header_only_file_is_reconciled(spark):
     assert [tuple(r) for r in got] == [("EMPTY.csv", 0, 0, 0, 0)]
     assert RF.registry_csv_ingest(lines).count() == 0
     assert RF.rejected_lines(RF.classify_lines(lines)).count() == 0
+
+
+def test_files_become_a_fact_and_later_files_add_their_births(spark, tmp_path):
+    def deliver(name, births):  # Made-up births of one delivered file.
+        rows = [";".join({"contador": i, "peso": peso, "idademae": "30", "codmunnasc": "355030"}.get(f, "") for f in RAW_FIELDS)
+                for i, peso in births]
+        (tmp_path / name).write_text("\n".join([";".join(RAW_FIELDS), *rows]) + "\n")
+
+    deliver("DNSP202301.csv", [("1", "3000"), ("2", "2000")])
+    first = jobs.fact_from_files(spark, str(tmp_path))
+    assert {(r.id_nascimento, r.peso) for r in first.collect()} == {(1, 3000), (2, 2000)}
+    deliver("DNSP202212.csv", [("2", "2400"), ("3", "3500")])
+    second = jobs.fact_from_files(spark, str(tmp_path))
+    # The later delivery of birth 2 wins, whatever its file is called.
+    assert {(r.id_nascimento, r.peso) for r in second.collect()} == {(1, 3000), (2, 2400), (3, 3500)}
