@@ -163,6 +163,25 @@ def test_page_text_is_the_article():
     assert page_text.page_blocks(None) == (False, []) == page_text.page_blocks("")
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post comments-open">{}</article>',
+    '<main class="no-sidebar">{}</main>',
+    '<div class="site has-sidebar"><article>{}</article></div>',
+    '<div class="header"><nav>Menu</nav>Site<article>{}</article></div>',
+    '<form id="search"><main><div class="article-header">{}</div></main></form>',
+    '<div class="sidebar"><article>{}</article></div>',
+    '<article>{}<div class="comments"><article>Nice!</article></div></article>',
+    '<main><article>{}</article><div id="comments" class="comments-area"><article>Nice!</article></div></main>',
+])
+def test_names_of_asides_do_not_drop_the_article(page):
+    assert page_text.page_blocks("<body>" + page.format("<h1>Head</h1><p>Text") + "</body>") == (True, ["Head", "Text"])
+
+
+def test_articles_among_comments_do_not_replace_the_text():
+    page = '<div class="post">Text</div><div class="comments"><article>Nice!</article></div>'
+    assert page_text.page_blocks(page) == (False, ["Text"])
+
+
 def test_text_that_a_host_repeats_goes(spark):
     same = "Welcome to the best site of all the world today"
     story = [" ".join(f"{w}{i}" for w in "this is a story of its own told only once".split()) for i in range(3)]
