@@ -177,6 +177,21 @@ def test_names_of_asides_do_not_drop_the_article(page):
     assert page_text.page_blocks("<body>" + page.format("<h1>Head</h1><p>Text") + "</body>") == (True, ["Head", "Text"])
 
 
+@pytest.mark.parametrize("page", [
+    '<p class="notice">Note<p>Text<p>More',
+    '<div><p class="notice">Note</div><p>Text</p><p>More</p>',
+    '<ul><li class="menu">Menu<ul><li>Sub</ul><li>Text<li>More</ul>',
+    '<dl><dt class="ad">Buy<dd>Text<dt>More</dl>',
+    '<table><tr class="ad"><td>Buy<td>now<tr><td>Text<tr><td class="ad">Buy<td>More</table>',
+    '<p><span class="ad">Buy<p>Text<div>More</div>',
+])
+def test_asides_without_end_tag_end_where_html_ends_them(page):
+    assert page_text.page_blocks(page) == (False, ["Text", "More"])
+    assert page_text.page_blocks(f"<article>{page}</article>") == (True, ["Text", "More"])
+    before = page_text.page_blocks(f'<ul><li class="menu">Menu</ul><p class="notice">Note<article>{page}</article>')
+    assert before == (True, ["Text", "More"])
+
+
 def test_articles_among_comments_do_not_replace_the_text():
     page = '<div class="post">Text</div><div class="comments"><article>Nice!</article></div>'
     assert page_text.page_blocks(page) == (False, ["Text"])
