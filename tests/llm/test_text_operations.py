@@ -207,6 +207,20 @@ def test_text_that_a_host_repeats_goes(spark):
     assert (got[3].text, got[4].text, got[4].n_chars) == (same, "", 0)
 
 
+def test_copies_and_quotations_on_a_host_stay(spark):
+    quote = "to be or not to be that is the question here"
+    menu = "all the news and the weather of the whole wide world"
+    own = [" ".join(f"{w}{i}" for w in "a story of its own that is told only once".split()) for i in range(6)]
+    story = [f"{t}\n{quote}" if i < 2 else t for i, t in enumerate(own)]
+    urls = [("http://h.com/0", 0), ("https://h.com/0", 0), ("http://h.com/0?from=mail", 0), ("http://h.com/0", 0)] + [
+        (f"http://h.com/{i}", i) for i in range(1, 6)]
+    rows = [(k, u, f"<div>{menu}</div><p>" + story[i].replace("\n", "<p>")) for k, (u, i) in enumerate(urls)]
+    rows += [(100 + k, f"http://two.com/?{k}", f"<p>{own[0]}") for k in range(5)]
+    got = by_id(page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")), "page_id")
+    assert [got[k].text for k in range(len(urls))] == [story[i] for _, i in urls]
+    assert {got[100 + k].text for k in range(5)} == {own[0]}
+
+
 def test_shards_differ_by_one_row_and_move_little(spark):
     docs = documents(spark, ODD_TEXTS[:-1] + [f"text {i}" for i in range(4000)])
     rows = hash_ring.shard_documents(docs).collect()
