@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalis.llm.storage import stored
 from natalis.llm.text_arrays import U64, mix, slices
 
 UNDETERMINED = "und"
@@ -101,15 +102,19 @@ class LanguageFilters:
         return names, np.where(none, 0.0, score)
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageFilters:
-    """Learn the filters from the ``lang`` and ``text`` of at most about ``sample_rows`` rows.
+def fit_languages(labelled: DataFrame, sample_rows: int = 5_000) -> LanguageFilters:
+    """Learn the filters from ``lang`` and ``text``, at most about ``sample_rows`` different texts of each language.
 
-    Rows are picked by a hash of their text, so the sample does not depend on
-    order or partitions. Rows without a language or a text teach nothing.
+    A language with fewer texts is learned from all of them, however many rows
+    others have. Copies of a text count once. Texts are picked by their hash, so
+    the sample does not depend on order or partitions. Rows without a language or
+    a text teach nothing.
     """
-    known = labelled.select("lang", "text").where("lang is not null and text is not null")
-    share = min(1.0, sample_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = labelled.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang is not null and text is not null")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("texts"))
+    # One short row a language is broadcast.
+    sample = stored(known.join(F.broadcast(sizes), "lang").where(
+        F.pmod("hash", F.lit(1_000_000_000)) / 1e9 * F.col("texts") < sample_rows).select("lang", "text").distinct())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

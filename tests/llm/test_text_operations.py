@@ -290,6 +290,15 @@ def test_languages_of_unseen_texts(spark):
     assert got[2].lang_pred in words and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_languages_and_copies_in_a_large_sample(spark):
+    often = spark.range(20_000).selectExpr("'en' as lang", "concat('the house and water ', translate(id, '0123456789', 'abcdefghij')) as text")
+    copies = spark.range(20_000).selectExpr("'de' as lang", "repeat('immer derselbe satz ', 50) as text")
+    few = spark.createDataFrame([("fi", "talo ja vesi"), ("de", "ein haus am fluss")], "lang string, text string")
+    filters = language_id.fit_languages(often.union(copies).union(few), 200)
+    assert filters.decide(["talo ja vesi", "ein haus am fluss", "the water"])[0] == ["fi", "de", "en"]
+    assert filters.decide(["ein haus am fluss"])[1][0] > 0.9
+
+
 def test_more_than_64_languages():
     import numpy as np
     codes = {f"l{i:02}": language_id.trigrams([chr(0x4e00 + i) * 3])[0] for i in range(70)}
