@@ -13,7 +13,7 @@ from natalis.llm import bpe_encoding, decontamination, jaccard_join, language_id
 from natalis.llm.queries import held_out, tokenizer_model
 from natalis.llm.storage import stored
 
-# A text in a language needs this share of its letter trigrams known to it.
+# A text in a language needs this part of the score that is usual for the language.
 LEAST_LANGUAGE_SCORE = 0.3
 
 
@@ -32,7 +32,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents whose language can be told."""
     filters = language_id.fit_languages(docs.where(~held_out()))
     unknown = language_id.identify(docs, filters).where(
-        (F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)).selectExpr("doc_id as _id").distinct()
+        (F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE * F.col("usual_score"))).selectExpr("doc_id as _id").distinct()
     return docs.join(unknown, docs["doc_id"].eqNullSafe(unknown["_id"]), "left_anti")
 
 

@@ -7,12 +7,16 @@ the largest share decides.
 
 A null text, or one without a letter, gets the language ``und`` and the score 0.
 Equal shares go to the alphabetically first language.
+
+Languages with many characters spread over so many trigrams that clean text has a
+low share, too. What is usual for a language is therefore measured on training
+texts that the filters used for it were not learned from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -58,11 +62,16 @@ def trigrams(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters of all languages; 64 languages share one row of words."""
+    """Bit-sliced filters of all languages; 64 languages share one row of words.
+
+    ``usual`` has the median score of unseen texts of each language; it is missing
+    where there were too few texts to tell.
+    """
 
     languages: list[str]
     rows: np.ndarray
     false_rate: np.ndarray
+    usual: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
@@ -80,8 +89,8 @@ class LanguageFilters:
     def _slots(grams: np.ndarray) -> list[np.ndarray]:
         return [(grams >> U64(k * ROWS_LOG2) & U64((1 << ROWS_LOG2) - 1)).astype(np.int64) for k in range(PROBES)]
 
-    def decide(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and score (its corrected share of the trigrams) of each text."""
+    def shares(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Each language's corrected share of the trigrams of each text, and their number."""
         grams, text = trigrams(texts)
         total = np.bincount(text, minlength=len(texts))[:len(texts)]
         masks = []
@@ -95,11 +104,26 @@ class LanguageFilters:
         for i, rate in enumerate(self.false_rate):
             known = np.bincount(text[(masks[i // 64] >> U64(i % 64) & U64(1)).astype(bool)], minlength=len(texts))
             share[:, i] = (known[:len(texts)] / np.maximum(total, 1) - rate) / (1 - rate)
+        return share, total
+
+    def decide(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
+        """Language and score (its corrected share of the trigrams) of each text."""
+        return self.judge(texts)[:2]
+
+    def judge(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and score of each text, and the least score usual for that language and length.
+
+        Short texts scatter more: the least usual score lies three standard
+        deviations below the median, and is 0 where that is not known.
+        """
+        share, total = self.shares(texts)
         best = share.argmax(1)
         score = np.clip(share.max(1), 0, 1)
         none = (total == 0) | (not self.languages)
         names = [UNDETERMINED if n else self.languages[b] for n, b in zip(none, best)]
-        return names, np.where(none, 0.0, score)
+        usual = np.array([self.usual.get(n, 0.0) for n in names])
+        least = np.maximum(0.0, usual - 3 * np.sqrt(usual * (1 - usual) / np.maximum(total, 1)))
+        return names, np.where(none, 0.0, score), least
 
 
 def fit_languages(labelled: DataFrame, sample_rows: int = 5_000) -> LanguageFilters:
@@ -114,33 +138,57 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 5_000) -> LanguageFilt
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("texts"))
     # One short row a language is broadcast.
     sample = stored(known.join(F.broadcast(sizes), "lang").where(
-        F.pmod("hash", F.lit(1_000_000_000)) / 1e9 * F.col("texts") < sample_rows).select("lang", "text").distinct())
+        F.pmod("hash", F.lit(1_000_000_000)) / 1e9 * F.col("texts") < sample_rows).select("lang", "text").distinct().withColumn("half", F.expr("pmod(xxhash64(text, 1), 2)")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, own in batch.groupby("lang"):
+            for (lang, half), own in batch.groupby(["lang", "half"]):
                 texts = own["text"].tolist()
                 for part in slices(texts):
                     grams, n = np.unique(trigrams(texts[part])[0], return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
+                    yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n, "n_half": n * (half == 0)})
+
+    counts = sample.mapInPandas(count, "lang string, gram bigint, n bigint, n_half bigint").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n"), F.sum("n_half").alias("n_half"))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.sum("n_half").alias("total_half"))
+    common = counts.join(totals, "lang").select(
+        "lang", "gram", (F.col("n") >= MIN_SHARE * F.col("total")).alias("whole"),
+        ((F.col("n_half") > 0) & (F.col("n_half") >= MIN_SHARE * F.col("total_half"))).alias("half")).where("whole or half").collect()
+    whole: dict[str, list[int]] = {}
+    first: dict[str, list[int]] = {}
+    for lang, gram, in_whole, in_half in common:
+        if in_whole:
+            whole.setdefault(lang, []).append(gram)
+        if in_half:
+            first.setdefault(lang, []).append(gram)
+    filters, half_filters = (LanguageFilters.build({k: np.array(v, np.int64).view(U64) for k, v in g.items()}) for g in (whole, first))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[batch["lang"].isin(half_filters.languages)]
+            texts = batch["text"].tolist()
+            for part in slices(texts):
+                share, total = half_filters.shares(texts[part])
+                at = np.searchsorted(half_filters.languages, batch["lang"].iloc[part].tolist())
+                yield pd.DataFrame({"lang": batch["lang"].iloc[part], "share": share[np.arange(len(at)), at]})[total > 0]
 
-    counts = sample.mapInPandas(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    common = counts.join(totals, "lang").where(F.col("n") >= MIN_SHARE * F.col("total")).select("lang", "gram").collect()
-    grams: dict[str, list[int]] = {}
-    for lang, gram in common:
-        grams.setdefault(lang, []).append(gram)
-    return LanguageFilters.build({k: np.array(v, np.int64).view(U64) for k, v in grams.items()})
+    usual = sample.where("half = 1").select("lang", "text").mapInPandas(measure, "lang string, share double")
+    filters.usual = {r["lang"]: min(1.0, max(0.0, r["usual"])) for r in usual.groupBy("lang").agg(F.median("share").alias("usual")).collect()}
+    return filters
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """doc_id, lang_pred and score of every row of ``docs``, from its whole text."""
+    """doc_id, lang_pred, score and usual_score of every row of ``docs``, from its whole text.
+
+    ``usual_score`` is the least score that is usual for the language and the text's length.
+    """
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
-                names, score = filters.decide(texts[part])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "lang_pred": names, "score": score})
+                names, score, usual = filters.judge(texts[part])
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "lang_pred": names, "score": score,
+                                    "usual_score": usual})
 
-    return docs.select("doc_id", "text").mapInPandas(decide, "doc_id bigint, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInPandas(decide, "doc_id bigint, lang_pred string, score double, usual_score double")

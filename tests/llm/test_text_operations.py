@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from natalis.llm import (bpe_encoding, decontamination, hash_ring, jaccard_join, language_id, page_text, source_quality,
                          toxicity_crf, url_filter, warc_archive)
 from natalis.llm.components import connected_components
@@ -299,6 +300,20 @@ def test_rare_languages_and_copies_in_a_large_sample(spark):
     assert filters.decide(["ein haus am fluss"])[1][0] > 0.9
 
 
+def test_clean_text_of_a_language_with_many_characters_stays(spark):
+    rng = random.Random(6)
+    signs = [chr(0x4e00 + i) for i in range(1500)]
+    often = [1 / (i + 1) for i in range(1500)]
+    rows = [(i, "zh", "".join(rng.choices(signs, often, k=200))) for i in range(400)]
+    rows += [(1000 + i, "en", " ".join(rng.choices("the house and this water with that other thing".split(), k=20))) for i in range(100)]
+    rows += [(2000, None, "xqzj vkpw qqxz jjkv zzwq"), (2001, None, "123")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    filters = language_id.fit_languages(docs)
+    assert filters.usual["zh"] < 0.3 < 0.9 < filters.usual["en"]
+    kept = {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows[:-2]}
+
+
 def test_more_than_64_languages():
     import numpy as np
     codes = {f"l{i:02}": language_id.trigrams([chr(0x4e00 + i) * 3])[0] for i in range(70)}
