@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalis.llm.storage import with_row_key
 from natalis.llm.text_arrays import NOT_ALPHANUMERIC, slices, word_codes
 
 _WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -212,11 +213,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_sh
     altogether. Documents without a passage keep their text as it is; the other
     columns stay, but for ``n_chars``, which follows the text.
     """
-    found = find_passages(docs, benchmark, width).where("n_hit > 0").select(
-        F.col("doc_id").alias("_id"), F.col("hits").alias("_hits"), (F.col("n_hit") / F.col("n_words")).alias("_share"))
+    rows = with_row_key(docs)  # doc_id may be repeated or null
+    found = find_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, width).where("n_hit > 0").select(
+        F.col("doc_id").alias("_row"), F.col("hits").alias("_hits"), (F.col("n_hit") / F.col("n_words")).alias("_share"))
     cut = F.pandas_udf(lambda text, hits: pd.Series([
         t if h is None else cut_words(t, [(x["start"], x["end"]) for x in h]) for t, h in zip(text, hits)]), "string")
-    out = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left").where(
+    out = rows.join(found, "_row", "left").where(
         f"_share is null or _share <= {max_share}")
     out = out.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(cut("text", "_hits")))
     if "n_chars" in docs.columns:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
-from natalis.llm.storage import stored
+from natalis.llm.storage import stored, with_row_key
 from natalis.llm.text_arrays import U64, WHITE_SPACE, mix, slices, window_codes, word_codes
 
 # Sets with an empty part are cut CUTS / parts times. Two similar sets with one
@@ -246,6 +246,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the document of least doc_id of each group of similar ones."""
-    first = similar_documents(docs, width, percent).where("doc_id = component_id").selectExpr("doc_id as _id").distinct()
-    return docs.join(first, docs["doc_id"] == first["_id"], "left_semi")
+    """``docs`` with only one row of each group of similar ones: one of least doc_id.
+
+    Rows are told apart by a key of their own, so doc_id may be repeated or null;
+    a row with a doc_id goes before one without.
+    """
+    rows = with_row_key(docs)
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    first = groups.join(rows.select("_row", "doc_id"), groups["doc_id"] == rows["_row"]).groupBy("component_id").agg(
+        F.min(F.struct(rows["doc_id"].isNull(), rows["doc_id"], "_row"))["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

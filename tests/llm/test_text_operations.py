@@ -126,6 +126,18 @@ def test_decontamination_cuts_passages_and_keeps_the_rest(spark):
     assert decontamination.decontaminate(docs, benchmark, 3).columns == docs.columns
 
 
+def test_rows_with_repeated_or_null_ids_are_decided_one_by_one(spark):
+    long = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, "clean text of its own"), (None, "another clean text here"), (7, long), (7, long), (None, long), (9, long),
+            (8, "keep this, one two three! and this part too"), (8, "also keep it, one two three! and all of that"), (None, "one two three")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    one = jaccard_join.keep_one_of_each(docs)
+    assert Counter(map(tuple, one.collect())) == Counter([*rows[:3], *rows[6:]])
+    benchmark = spark.createDataFrame([(1, "one two three")], "item_id bigint, text string")
+    assert Counter(map(tuple, decontamination.decontaminate(one, benchmark, 3).collect())) == Counter([
+        *rows[:3], (8, "keep this, ! and this part too"), (8, "also keep it, ! and all of that")])
+
+
 def test_encoding_equals_the_sentencepiece_library(spark):
     import sentencepiece
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
