@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.llm import (bpe_encoding, decontamination, hash_ring, jaccard_join, language_id, page_text, source_quality,
-                         toxicity_crf, url_filter, warc_archive)
+from natalis.llm import (bpe_encoding, collocations, decontamination, hash_ring, jaccard_join, language_id, page_text,
+                         source_quality, token_alignment, token_files, toxicity_crf, url_filter, warc_archive)
 from natalis.llm.storage import shared_folder
 
 # Host, beginning of the path, verdict.
@@ -38,6 +38,10 @@ def tokenizer_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score, prediction and toxic spans of every document."""
     docs = _table(spark, folder, "documents")
@@ -98,3 +102,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rule = [F.struct(*[F.lit(v).alias(n) for n, v in zip(("host", "path", "verdict"), r)]) for r in URL_RULES]
     rules = spark.range(1).select(F.inline(F.array(*rule)))
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and read every document back."""
+    files = shared_folder(spark)
+    token_files.write_token_files(_table(spark, folder, "documents"), byte_tokenizer(), files)
+    return token_files.read_token_files(spark, files, keep_ids=False)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document align."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), byte_tokenizer(), tokenizer_model())

@@ -51,6 +51,14 @@ _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[0x41:0x5B] = _BYTE_CODES[0x61:0x7B]
 
 
+def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
+    """Code of every stretch of bytes from ``start`` to ``end``, which depends on its bytes alone."""
+    bits = max(20, int(data.size).bit_length())
+    sums = np.zeros(data.size + 1, U64)
+    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * _powers(_BASE, bits)[:data.size], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, bits)[start] + (end - start).astype(U64))
+
+
 def word_codes(texts: Sequence[str | None], separators: np.ndarray,
                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words in order, and where each text's words begin.
@@ -63,10 +71,7 @@ def word_codes(texts: Sequence[str | None], separators: np.ndarray,
     inside = ~separators[data]
     edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     start, end = edge[::2], edge[1::2]
-    bits = max(20, int(data.size).bit_length())
-    sums = np.zeros(data.size + 1, U64)
-    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * _powers(_BASE, bits)[:data.size], out=sums[1:])
-    codes = mix((sums[end] - sums[start]) * _powers(_INVERSE, bits)[start] + (end - start).astype(U64))
+    codes = span_codes(data, start, end, lower)
     text_start = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
     return codes, np.searchsorted(start, text_start)
 
