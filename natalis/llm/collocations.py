@@ -34,9 +34,9 @@ _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _ENDS_WORD = _ENDS_PIECE.copy()
 _ENDS_WORD[[0x20, 0x09]] = True
 
-# Characters of text whose phrases are summed up together, and whose phrases one
-# hash partition takes in.
-HELD_CHARS = 1 << 23
+# Characters of text whose phrases are summed up together (about 100 bytes of arrays
+# for each), and whose phrases one hash partition takes in.
+HELD_CHARS = 1 << 21
 PARTITION_CHARS = 1 << 25
 # Counters that a summary starts with.
 CAPACITY = 1 << 19
@@ -65,7 +65,7 @@ class Phrases:
             whole = np.flatnonzero(piece[n - 1:] == piece[:piece.size - n + 1]) if piece.size >= n else np.zeros(0, np.int64)
             codes.append(mix(window_codes(words, n)[whole] ^ lang[whole]) if whole.size else np.zeros(0, U64))
             first.append(whole)
-            length.append(np.full(whole.size, n))
+            length.append(np.full(whole.size, n, np.int8))
         self.codes, self.first, self.length = (np.concatenate(x) for x in (codes, first, length))
 
     def written(self, which: np.ndarray) -> list[str]:
