@@ -36,8 +36,8 @@ _ENDS_WORD[[0x20, 0x09]] = True
 
 # Characters of text whose phrases are summed up together (about 100 bytes of arrays
 # for each), and whose phrases one hash partition takes in.
-HELD_CHARS = 1 << 21
-PARTITION_CHARS = 1 << 25
+HELD_CHARS = 1 << 20
+PARTITION_CHARS = 1 << 24
 # Counters that a summary starts with.
 CAPACITY = 1 << 19
 
@@ -136,15 +136,20 @@ def survivor_filter(docs: DataFrame, least: int) -> tuple[np.ndarray, int, int]:
     def give(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for phrases in _batches(batches):
             places, counts = np.unique(_places(phrases.codes, parts), return_counts=True)
+            # Most codes occur once; they go first and their counts are left out.
+            order = np.lexsort((counts > 1, places >> U64(32)))
+            places, counts = places[order], counts[order]
             at = np.searchsorted(places >> U64(32), np.arange(parts + 1, dtype=U64))
-            yield pd.DataFrame([(p, places[a:b].astype("<u4").tobytes(), counts[a:b].astype("<u4").tobytes())
+            yield pd.DataFrame([(p, places[a:b].astype("<u4").tobytes(), counts[a:b][counts[a:b] > 1].astype("<u4").tobytes())
                                 for p, (a, b) in enumerate(zip(at, at[1:])) if b > a], columns=["part", "codes", "counts"])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summaries: dict[int, Summary] = {}
         for batch in batches:
             for part, codes, counts in batch.itertuples(index=False, name=None):
-                summaries.setdefault(part, Summary(least)).add(np.frombuffer(codes, "<u4"), np.frombuffer(counts, "<u4").astype(np.int64))
+                times = np.ones(len(codes) // 4, np.int64)
+                times[times.size - len(counts) // 4:] = np.frombuffer(counts, "<u4")
+                summaries.setdefault(part, Summary(least)).add(np.frombuffer(codes, "<u4"), times)
         for part, summary in summaries.items():
             own = np.zeros(bits, bool)
             own[summary.survivors() % bits] = True
