@@ -87,6 +87,19 @@ def latest_of_staged(staged: DataFrame) -> DataFrame:
                          if c != "id_nascimento"])
 
 
+def latest_with_raw(raw: DataFrame, field: Column) -> DataFrame:
+    """``latest_record_per_id`` with a raw text field of the delivery that was kept.
+
+    Between deliveries that are alike in everything staged, the greatest value wins.
+    """
+    staged = stage_births(raw.withColumn("_extra", field), keep=("loaded_at", "source_file", "_extra"))
+    ordered = ["loaded_at", "source_file"] + [c for c in RECORD_COLUMNS if c != "id_nascimento"]
+    best = staged.groupBy("id_nascimento").agg(F.max(F.struct(*ordered, "_extra")).alias("_best"))
+    name = raw.select(field).columns[0]
+    return best.select("id_nascimento", *[F.col(f"_best.{c}").alias(c) for c in LATEST_COLUMNS if c != "id_nascimento"],
+                       F.col("_best._extra").alias(name))
+
+
 def null_out_of_range(df: DataFrame, age: tuple[int, int] = (10, 60),
                       weight: tuple[int, int] = (500, 6000)) -> DataFrame:
     """Set implausible mother's ages and birth weights to NULL; keep every row."""

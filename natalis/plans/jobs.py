@@ -8,13 +8,14 @@ Jobs are thin: they read the tables, build the layers they need (see
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.functions.clinical import robson_risk as robson_risk_class
 from natalis.operators import checks as V
+from natalis.operators import column_tests, history, late_registration, linkage, load_profile, surveillance
 from natalis.operators import dimensions as D
 from natalis.operators import fact as FT
 from natalis.operators import marts as A
@@ -22,7 +23,7 @@ from natalis.operators import monitoring as M
 from natalis.operators import reports as R
 from natalis.operators import staging as S
 from natalis.operators.star import with_birth_labels
-from natalis.plans import builds, incremental
+from natalis.plans import builds, deliveries, incremental, risk_model
 from natalis.plans.layers import StoredLayers, input_signature
 from natalis.sources import registry_files as RF
 from natalis.session import warehouse_dir
@@ -31,22 +32,45 @@ from natalis.sources import restartable, sinks, tables
 
 # --- ingestion and staging ------------------------------------------------------------
 
+def _raw_target(spark: SparkSession, base: str) -> str:
+    """Where the files delivered to ``base`` are loaded: one folder for each source."""
+    return f"{warehouse_dir(spark)}/registry_raw_{_source_id(tables.table_path(base, 'registry_lines'))}"
+
+
 def registry_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Load the delivered files into the raw births table (fields matched by header
-    name), write the quarantined lines beside it and return the loaded rows.
+    """Append the accepted lines of delivered files to the raw births table, once per
+    file (fields matched by header name), and return the table.
 
-    Per-file accepted and rejected counts are ``ingest_reconciliation``.
+    Rejected lines and the counts of every file are stored beside it
+    (``restartable.quarantined_lines`` and ``restartable.file_counts``).
     """
-    # Both outputs come from one classification of the lines, kept for the two
-    # writes (recomputed from the lines if an executor is lost).
-    classified = RF.classify_lines(tables.read_registry_lines(spark, base)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        sig = input_signature(spark, tables.table_path(base, "registry_lines"))
-        sinks.materialize_table(RF.rejected_lines(classified), f"registro_quarentena_{sig}")
-        return sinks.materialize_table(RF.accepted_records(classified), f"registro_bruto_{sig}")
-    finally:
-        classified.unpersist()
+    return restartable.ingest_in_batches(spark, tables.read_registry_lines(spark, base), _raw_target(spark, base)).drop("loaded_at")
+
+
+def deliveries_to_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Newly delivered files loaded into the raw table, staged and merged into the birth fact."""
+    source = f"{_source_id(base)}_{input_signature(spark, tables.table_path(base, 'birth_records'))}"
+    return deliveries.deliveries_to_fact(
+        tables.read_birth_records(spark, base), tables.read_registry_lines(spark, base),
+        f"{warehouse_dir(spark)}/entregas_{source}", f"fct_nascimentos_entregas_{source}")
+
+
+def record_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each birth record with the period it was valid, written as a table."""
+    layers = StoredLayers(spark, base)
+    return sinks.materialize_table(history.record_history(layers.staged_with_load), f"historico_registros_{layers.signature}")
+
+
+def late_registration_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """Births per state and month, and how many there will be once late registrations are in."""
+    return late_registration.late_registration_estimate(StoredLayers(spark, base).staged_with_load)
+
+
+def profile_by_load_month(spark: SparkSession, base: str) -> DataFrame:
+    """Profile of the registry up to each load month, from summaries stored month by month."""
+    layers = StoredLayers(spark, base)
+    return load_profile.profile_by_load_month(load_profile.add_new_months(
+        layers.staged_with_load, f"{warehouse_dir(spark)}/resumos_carga_{layers.signature}"))
 
 
 def ingest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -464,6 +488,12 @@ def data_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     return V.data_quality_summary(checks)
 
 
+def declared_column_tests(spark: SparkSession, base: str) -> DataFrame:
+    """The declared tests of the extract's and the raw table's columns, with failures and results."""
+    return column_tests.run_column_tests({
+        "birth_extract": tables.read_birth_extract(spark, base), "birth_records": tables.read_birth_records(spark, base)})
+
+
 def expect_unique_ids(spark: SparkSession, base: str) -> DataFrame:
     """Birth ids occurring more than once in staging or the fact."""
     layers = StoredLayers(spark, base)
@@ -533,6 +563,41 @@ def monitoring_metrics_mart(spark: SparkSession, base: str) -> DataFrame:
     return M.monitoring_metrics_mart(layers.staged, layers.fact, *layers.counted_dimensions)
 
 
+# --- surveillance ---------------------------------------------------------------------
+
+def anomaly_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """States and months with more congenital anomalies of one kind than the national rate explains."""
+    return surveillance.anomaly_clusters(S.latest_with_raw(tables.read_birth_records(spark, base), F.col("codanomal")))
+
+
+def facility_caesarean_review(spark: SparkSession, base: str) -> DataFrame:
+    """Caesareans of each facility against what its mix of Robson groups leads one to expect."""
+    return surveillance.facility_caesarean_review(StoredLayers(spark, base).fact)
+
+
+def low_weight_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Every birth's predicted risk of low weight, by a model that was not trained on it.
+
+    A model trained on all births is stored beside the fact for new births.
+    """
+    layers = StoredLayers(spark, base)
+    risk_model.store_model(layers.fact, f"{warehouse_dir(spark)}/modelo_baixo_peso_{layers.signature}/{uuid.uuid4().hex}")
+    return risk_model.score_held_out(layers.fact).drop("label")
+
+
+def near_duplicate_births(spark: SparkSession, base: str) -> DataFrame:
+    """Ids that share their birth with another id, in the registry and the registry offices' records.
+
+    The latest records of both, every birth once, are written as table ``nascimentos_unicos``.
+    """
+    raw = tables.read_birth_records(spark, base).unionByName(tables.read_office_records(spark, base))
+    source = _source_id(base)
+    births = sinks.materialize_table(S.latest_with_raw(raw, F.trim("horanasc").alias("horanasc")), f"nascimentos_todos_{source}")
+    members = linkage.linked_births(linkage.duplicate_links(births), lambda links: sinks.materialize_table(links, f"ligacoes_{source}"))
+    sinks.materialize_table(linkage.births_counted_once(births, members), f"nascimentos_unicos_{source}")
+    return members
+
+
 # --- whole builds ---------------------------------------------------------------------
 
 def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
@@ -540,6 +605,11 @@ def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
     return builds.star_schema_build(spark, base)
 
 
+def keyed_fact(spark: SparkSession, base: str, *, author: str = "natalis") -> DataFrame:
+    """The fact with its four dimension keys, from written dimensions that name their ``author``."""
+    return builds.star_schema_build(spark, base, author=author)
+
+
 def full_build(spark: SparkSession, base: str) -> DataFrame:
     """The whole warehouse build; one row per written table with its row count."""
     return builds.full_build(spark, base)
@@ -554,9 +624,8 @@ def registry_ingest_restartable(spark: SparkSession, base: str) -> DataFrame:
     """Batch-by-batch, resumable ingestion of the delivered files into a raw table
     under the warehouse directory. A source has one target, so files that arrive
     later add only their own rows."""
-    lines = tables.read_registry_lines(spark, base)
-    target = f"{warehouse_dir(spark)}/registry_raw_{_source_id(tables.table_path(base, 'registry_lines'))}"
-    return restartable.ingest_in_batches(spark, lines, target).drop("loaded_at")
+    return restartable.ingest_in_batches(
+        spark, tables.read_registry_lines(spark, base), _raw_target(spark, base), files_per_batch=200).drop("loaded_at")
 
 
 def _source_id(path: str) -> str:

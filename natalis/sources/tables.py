@@ -21,6 +21,11 @@ def read_birth_records(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table_path(base, "birth_records")).select(*RAW_FIELDS, *LOAD_FIELDS)
 
 
+def read_office_records(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows of births registered at registry offices, in the form of ``birth_records``."""
+    return spark.read.parquet(table_path(base, "office_records")).select(*RAW_FIELDS, *LOAD_FIELDS)
+
+
 def read_registry_lines(spark: SparkSession, base: str) -> DataFrame:
     """Delivered files as numbered text lines (line 1 is each file's header)."""
     return spark.read.parquet(table_path(base, "registry_lines")).select("file_name", "line_no", "line")
