@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalis.llm.storage import with_row_key
+from natalis.llm.storage import unused_name
 from natalis.llm.text_arrays import NOT_ALPHANUMERIC, slices, word_codes
 
 _WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -177,6 +177,15 @@ def _scan(automaton: PassageAutomaton, carried: bool):
     return scan
 
 
+def benchmark_automata(benchmark: DataFrame, width: int) -> Iterator[PassageAutomaton]:
+    """Automata that hold all items of ``benchmark`` (item_id, text), each at most about BLOCK_CHARS characters of them."""
+    items = benchmark.select("item_id", "text").where("text is not null")
+    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield PassageAutomaton([tuple(r) for r in own], width)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, keep_text: bool = False) -> DataFrame:
     """Where benchmark passages occur in every row of ``docs``.
 
@@ -185,13 +194,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, keep_t
     adds the text. The benchmark's size is measured first; each automaton that
     travels to the workers holds at most about BLOCK_CHARS characters of it.
     """
-    items = benchmark.select("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_CHARS
     out = docs.select("doc_id", "text")
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        out = out.mapInPandas(_scan(PassageAutomaton([tuple(r) for r in own], width), block > 0), _FOUND + ", text string")
+    for block, automaton in enumerate(benchmark_automata(benchmark, width)):
+        out = out.mapInPandas(_scan(automaton, block > 0), _FOUND + ", text string")
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, h: n + h["end"] - h["start"])
     return out.select("doc_id", "n_words", n_hit.alias("n_hit"), "hits", "items", *(["text"] if keep_text else []))
 
@@ -213,14 +218,29 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_sh
     altogether. Documents without a passage keep their text as it is; the other
     columns stay, but for ``n_chars``, which follows the text.
     """
-    rows = with_row_key(docs)  # doc_id may be repeated or null
-    found = find_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, width).where("n_hit > 0").select(
-        F.col("doc_id").alias("_row"), F.col("hits").alias("_hits"), (F.col("n_hit") / F.col("n_words")).alias("_share"))
-    cut = F.pandas_udf(lambda text, hits: pd.Series([
-        t if h is None else cut_words(t, [(x["start"], x["end"]) for x in h]) for t, h in zip(text, hits)]), "string")
-    out = rows.join(found, "_row", "left").where(
-        f"_share is null or _share <= {max_share}")
-    out = out.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(cut("text", "_hits")))
+    def finder(automaton: PassageAutomaton):
+        def find(texts: pd.Series) -> pd.DataFrame:
+            found, own = [], texts.tolist()
+            for part in slices(own):
+                found += [(n, [{"start": s, "end": e} for s, e in hits]) for n, hits, _ in automaton.find(own[part])]
+            return pd.DataFrame(found, columns=["words", "hits"])
+        return F.pandas_udf(find, "words bigint, hits array<struct<start:int,end:int>>")
+
+    def cut(texts: pd.Series, *found: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for text, words, *blocks in zip(texts, found[0]["words"], *(f["hits"] for f in found)):
+            hits: list[tuple[int, int]] = []
+            for end, start in sorted((h["end"], h["start"]) for block in blocks for h in block):
+                add_stretch(hits, start, end)
+            share = sum(e - s for s, e in hits) / max(1, words)
+            rows.append((cut_words(text, hits) if hits and share <= max_share else None, share <= max_share))
+        return pd.DataFrame(rows, columns=["text", "keep"])
+
+    result = unused_name(docs, "without_passages")
+    found = [finder(a)("text") for a in benchmark_automata(benchmark, width)]
+    # Marked so that Spark runs it once, not again for the filter.
+    cut = F.pandas_udf(cut, "text string, keep boolean").asNondeterministic()
+    out = docs.withColumn(result, cut("text", *found)).where(f"{result}.keep")
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_hits").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint")))
-    return out.select(*docs.columns)
+        out = out.withColumn("n_chars", F.coalesce(F.length(f"{result}.text").cast("bigint"), "n_chars"))
+    return out.withColumn("text", F.coalesce(f"{result}.text", "text")).drop(result)

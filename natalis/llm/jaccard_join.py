@@ -4,13 +4,13 @@ A document is the set of its n-grams. Sets are compared within bands of similar
 size. In a band, sets that are similar enough differ in at most k elements. The
 domain of n-grams is cut into k + 1 parts by hash, so such sets agree wholly in
 one part at least: the hashes of a set's parts are its signatures, and similar
-sets share one. Agreeing on a part that is empty in both says nothing; small
-sets with an empty part are therefore cut again by other hashes.
+sets share one. Most pairs agree in a good third of their parts, so large sets sign
+only as many as it takes to be sure. Agreeing on a part that is empty in both says
+nothing; small sets with an empty part are therefore cut again by other hashes.
 
-Equal sets count as one node. Nodes connected by shared signatures form groups,
-which are small where documents differ. Within a group every two nodes are
-compared exactly, block against block, and only enough links to connect what
-belongs together leave a task.
+Equal sets count as one node. Nodes that share a signature meet in blocks of limited
+size, where they are compared exactly, and only enough links to connect what belongs
+together leave a task.
 """
 
 from __future__ import annotations
@@ -19,17 +19,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
 from natalis.llm.storage import stored, with_row_key
 from natalis.llm.text_arrays import U64, WHITE_SPACE, mix, slices, window_codes, word_codes
 
-# Sets with an empty part are cut CUTS / parts times. Two similar sets with one
-# element a part, half of them shared, agree in about one filled part of seven, so
-# this leaves a chance below 1e-9 that they agree in empty parts only.
-CUTS = 145
+# Accepted chance that two similar sets share no signature.
+MISS = 1e-9
 
 # An n-gram is common when it occurs in this share of all documents, and in
 # COMMON different ones at least. This steers how much is compared, never what is
@@ -39,7 +37,7 @@ COMMON_SHARE, COMMON = 4e-4, 8
 # N-grams that a task holds at a time while it counts them.
 HELD_SHINGLES = 1 << 21
 
-# Nodes of a group that are compared with as many others in one task.
+# Nodes that are compared with as many others at a time.
 BLOCK = 256
 
 
@@ -67,7 +65,7 @@ def bands(size: int, percent: int) -> list[tuple[int, int]]:
 
 
 def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """All PartEnum signatures of a set; sets at least ``percent`` similar share one.
+    """PartEnum signatures of a set; sets at least ``percent`` similar share one.
 
     Two sets differ no more without the ``common`` n-grams than with them, so
     these are left out, lest a passage that many documents share brings those
@@ -87,13 +85,31 @@ def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.nda
     return np.concatenate(out)
 
 
+def enough_parts(size: int, parts: int) -> int:
+    """How many of its parts a set of this size has to sign.
+
+    Similar sets differ in fewer elements than there are parts, so a part has none
+    of them with a chance of 1 / e at least. The sets share at least size - parts
+    elements, and half of size if both hold one element a part or more, so a part
+    holds a shared one with a chance that follows from that. All parts need to
+    agree in none of the signed ones for a pair to be missed.
+    """
+    shared = max(size / parts - 1, size / parts / 2)
+    return int(np.ceil(np.log(MISS) / np.log1p(-np.exp(-1) * -np.expm1(-shared))))
+
+
 def _cut(shingles: np.ndarray, parts: int, kind: int) -> list[np.ndarray]:
+    """Signatures of the filled parts; small sets with an empty part are cut again by other hashes."""
     out = []
-    for cut in range(-(-CUTS // parts)):
+    enough = enough_parts(shingles.size, parts)
+    for cut in range(-(-enough // parts)):
         place = (mix(shingles ^ U64(cut + 1)) % U64(parts)).astype(np.int64)
+        if parts > enough:
+            signed = place < enough
+            shingles, place = shingles[signed], place[signed]
         order = np.argsort(place, kind="stable")
         place, first = np.unique(place[order], return_index=True)
-        sums = np.add.reduceat(mix(shingles[order]), first)
+        sums = np.add.reduceat(mix(shingles[order]), first) if first.size else shingles
         out.append(mix(sums ^ mix(place.astype(U64) + U64(kind << 40 | cut << 32))))
         if place.size == parts:
             break
@@ -198,29 +214,42 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
                     queue.append(c)
 
 
-def _links(groups: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between nodes of the same group; ``groups`` has node and root."""
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Which nodes are compared where: (i, j, node, block), with i and j the blocks that meet.
+
+    A node's home is the largest group that shares one of its signatures, so most of
+    its partners have the same home. Homes are cut into blocks of about BLOCK nodes,
+    and two blocks meet in what they have of a signature that both have.
+    """
+    group = Window.partitionBy("signature")
+    shared = stored(signed.select("signature", "node", F.min("node").over(group).alias("low"), F.max("node").over(group).alias("high"),
+                                  F.count("*").over(group).alias("size")).where("low <> high").select("signature", "node", "size").distinct())
+    homes = shared.groupBy("node").agg(F.max(F.struct("size", "signature"))["signature"].alias("home"))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = stored(homes.join(sizes, "home").selectExpr("node", "xxhash64(home, pmod(xxhash64(node), blocks)) as block"))
+    members = shared.join(placed, "node").select("signature", "node", "block")
+    others = members.select("signature", F.col("block").alias("other")).distinct()
+    return members.join(others, "signature").selectExpr("least(block, other) as i", "greatest(block, other) as j", "node", "block").distinct()
+
+
+def _links(signed: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes that share a signature."""
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sets: list[np.ndarray] = []
         texts = rows["text"].tolist()
         for part in slices(texts):
             sets += shingle_sets(texts[part], width)
         node, block = rows["node"].to_numpy(), rows["block"].to_numpy()
-        left, right = np.flatnonzero(block == key[1]), np.flatnonzero(block == key[2])
-        if not left.size or not right.size:
-            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        left, right = np.flatnonzero(block == key[0]), np.flatnonzero(block == key[1])
         linked = link_matrix([sets[i] for i in left], [sets[i] for i in right], percent)
         pairs = np.array(list(spanning_links(linked)), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": node[left[pairs[:, 0]]], "b": node[right[pairs[:, 1]]]})
 
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = groups.join(sizes, "root").join(nodes, "node").selectExpr(
-        "root", "node", "rep", "blocks", "pmod(xxhash64(node), blocks) as block")
-    # Each block meets every other block of its group, and itself.
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(placed, "rep").selectExpr(
-        "root", "node", "block", "text", "explode(sequence(0, blocks - 1)) as other")
-    return texts.selectExpr("root", "least(block, other) as i", "greatest(block, other) as j", "node", "block", "text").groupBy(
-        "root", "i", "j").applyInPandas(compare, "a bigint, b bigint").where("a <> b")
+    meetings = stored(_meetings(signed))
+    # Texts are found once for each node, then copied to where it is compared.
+    compared = meetings.select("node").distinct().join(nodes, "node").select("node", "rep")
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(compared, "rep").select("node", "text")
+    return meetings.join(texts, "node").groupBy("i", "j").applyInPandas(compare, "a bigint, b bigint").where("a <> b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -234,10 +263,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = stored(_sets(docs, width))
     nodes = stored(sets.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles")))
-    candidates = _signed(docs, width, percent).selectExpr(
-        "node as a", "min(node) over (partition by signature) as b").where("a <> b")
-    groups = connected_components(candidates)
-    roots = connected_components(_links(groups, docs, nodes, width, percent))
+    roots = connected_components(_links(_signed(docs, width, percent), docs, nodes, width, percent))
     labels = nodes.join(roots, "node", "left").selectExpr("node", "rep", "coalesce(root, node) as root")
     least = labels.groupBy("root").agg(F.min("rep").alias("component_id"))
     named = stored(labels.join(least, "root").select("node", "component_id"))
@@ -251,8 +277,12 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Rows are told apart by a key of their own, so doc_id may be repeated or null;
     a row with a doc_id goes before one without.
     """
-    rows = with_row_key(docs)
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    first = groups.join(rows.select("_row", "doc_id"), groups["doc_id"] == rows["_row"]).groupBy("component_id").agg(
-        F.min(F.struct(rows["doc_id"].isNull(), rows["doc_id"], "_row"))["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows, key = with_row_key(docs)
+    groups = stored(similar_documents(rows.select(F.col(key).alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("component")))
+    several = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
+    ranked = groups.join(several, "component").join(rows.select(F.col(key).alias("row"), F.col("doc_id").alias("id")), "row")
+    first = ranked.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row"))
+    # Stored, so that Spark knows its size when it chooses how to join it.
+    dropped = stored(ranked.select("row").join(first.select("row"), "row", "left_anti").withColumnRenamed("row", key))
+    return rows.join(dropped, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

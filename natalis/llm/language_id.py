@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.storage import stored
@@ -192,3 +192,16 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                                     "usual_score": usual})
 
     return docs.select("doc_id", "text").mapInPandas(decide, "doc_id bigint, lang_pred string, score double, usual_score double")
+
+
+def is_known_language(text: Column, filters: LanguageFilters, least_share: float) -> Column:
+    """Whether a text scores ``least_share`` of what is usual for its language or more; false for a text without letters."""
+
+    def judge(texts: pd.Series) -> pd.Series:
+        out = []
+        for part in slices(own := texts.tolist()):
+            names, score, usual = filters.judge(own[part])
+            out += [n != UNDETERMINED and s >= least_share * u for n, s, u in zip(names, score, usual)]
+        return pd.Series(out, dtype=bool)
+
+    return F.pandas_udf(judge, "boolean")(text)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """``df`` stored with a column ``_row`` that differs in every row, also where ids are repeated or null."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()))
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a column that differs in every row, also where ids are repeated or null, and its name.
+
+    The key comes from a row's place in its Parquet file, so it stays the same
+    whenever the rows are read; two rows share one with a chance of about 2**-64.
+    Rows that are not read straight from files are stored first.
+    """
+    key = unused_name(df, "row_key")
+    try:
+        place = df.metadataColumn("_metadata")
+        return df.withColumn(key, F.xxhash64(place["file_path"], place["row_index"])), key
+    except AnalysisException:
+        return with_row_key(stored(df))

@@ -20,9 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natalis.llm.storage import stored
+
 _TOKEN = re.compile(r"[^\W_]+")
 
 # Beginnings of words that can be cues, in characters, beside the whole word.
@@ -195,10 +197,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000)
 
     counts = sample.mapInPandas(count, "feature string, toxic bigint, clean bigint").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # A feature of fewer than 3 toxic documents, or one mostly found elsewhere, cannot be a cue.
-    rows = [tuple(r) for r in counts.where("feature is null or (toxic >= 3 and toxic * 2 >= clean)").collect()]
-    toxic, clean = next(((a, b) for f, a, b in rows if f is None), (0, 0))
-    rows = [r for r in rows if r[0] is not None] if toxic and clean else []
+    counts = stored(counts)
+    toxic, clean = (counts.where("feature is null").select("toxic", "clean").first() or (0, 0))
+    # A feature of fewer than 3 toxic documents, or one whose share of them is not well
+    # above its share of the clean ones, cannot be a cue.
+    likelier = (F.col("toxic") + 0.5) * (clean + 0.5) >= (F.col("clean") + 0.5) * (toxic + 0.5) * float(np.exp(GRADES[0]))
+    rows = [tuple(r) for r in counts.where("feature is not null and toxic >= 3").where(likelier).collect()] if toxic and clean else []
     cues = grade_cues(rows, toxic, clean)
     # What the cues would be without the document at hand, so that the chain
     # learns how far to trust a cue in texts it was not drawn from.
@@ -214,7 +218,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000)
                 own = np.pad(own, CONTEXT)
                 cue = np.flatnonzero(own)
                 # The first cue of each stretch stands for it, and a text without cues gives one window.
-                first = cue[np.diff(cue, prepend=-CONTEXT) >= CONTEXT][:4] if cue.size else [CONTEXT]
+                first = cue[np.diff(cue, prepend=-CONTEXT) >= CONTEXT] if cue.size else [CONTEXT]
                 out += [(toxic, own[max(0, a - CONTEXT):][:2 * CONTEXT].tobytes()) for a in first]
             yield pd.DataFrame(out, columns=["toxic", "grades"])
 
@@ -228,6 +232,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000)
     return ToxicityModel(cues, emission, step)
 
 
+def is_toxic(text: Column, model: ToxicityModel) -> Column:
+    """Whether a text scores 0.5 or more; false for a null text."""
+    return F.pandas_udf(lambda texts: pd.Series([model.score(t)[0] >= 0.5 for t in texts], dtype=bool), "boolean")(text)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score, predicted and toxic_spans of every row of ``docs``, from its whole text."""
 
