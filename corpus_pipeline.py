@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from natalis.llm import bpe_encoding, decontamination, jaccard_join, language_id, toxicity_crf
 from natalis.llm.queries import held_out, tokenizer_model
-from natalis.llm.storage import stored, with_row_key
+from natalis.llm.storage import stored
 
 # A text in a language needs this part of the score that is usual for the language.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -21,30 +21,16 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
-    """Texts under their row key: doc_id may be repeated or null."""
-    return rows.select(F.col("_row").alias("doc_id"), "text")
-
-
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    return rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
     model = toxicity_crf.fit_toxicity(docs, _table(spark, sf_dir, "labels").where(~held_out()))
-    rows = with_row_key(docs)
-    toxic = toxicity_crf.score_toxicity(_by_row(rows), model).where("predicted = 1")
-    return _without(rows, toxic)
+    return docs.where(~toxicity_crf.is_toxic(F.col("text"), model))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told."""
     filters = language_id.fit_languages(docs.where(~held_out()))
-    rows = with_row_key(docs)
-    unknown = language_id.identify(_by_row(rows), filters).where(
-        (F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE * F.col("usual_score")))
-    return _without(rows, unknown)
+    return docs.where(language_id.is_known_language(F.col("text"), filters, LEAST_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
