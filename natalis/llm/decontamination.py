@@ -218,29 +218,23 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_sh
     altogether. Documents without a passage keep their text as it is; the other
     columns stay, but for ``n_chars``, which follows the text.
     """
-    def finder(automaton: PassageAutomaton):
-        def find(texts: pd.Series) -> pd.DataFrame:
-            found, own = [], texts.tolist()
-            for part in slices(own):
-                found += [(n, [{"start": s, "end": e} for s, e in hits]) for n, hits, _ in automaton.find(own[part])]
-            return pd.DataFrame(found, columns=["words", "hits"])
-        return F.pandas_udf(find, "words bigint, hits array<struct<start:int,end:int>>")
-
-    def cut(texts: pd.Series, *found: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for text, words, *blocks in zip(texts, found[0]["words"], *(f["hits"] for f in found)):
-            hits: list[tuple[int, int]] = []
-            for end, start in sorted((h["end"], h["start"]) for block in blocks for h in block):
-                add_stretch(hits, start, end)
-            share = sum(e - s for s, e in hits) / max(1, words)
-            rows.append((cut_words(text, hits) if hits and share <= max_share else None, share <= max_share))
+    automata = list(benchmark_automata(benchmark, width))
+
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        rows, own = [], texts.tolist()
+        for part in slices(own):
+            for text, *found in zip(own[part], *(a.find(own[part]) for a in automata)):
+                hits: list[tuple[int, int]] = []
+                for end, start in sorted((e, s) for _, block, _ in found for s, e in block):
+                    add_stretch(hits, start, end)
+                share = sum(e - s for s, e in hits) / max(1, found[0][0])
+                rows.append((cut_words(text, hits) if hits and share <= max_share else None, share <= max_share))
         return pd.DataFrame(rows, columns=["text", "keep"])
 
     result = unused_name(docs, "without_passages")
-    found = [finder(a)("text") for a in benchmark_automata(benchmark, width)]
     # Marked so that Spark runs it once, not again for the filter.
     cut = F.pandas_udf(cut, "text string, keep boolean").asNondeterministic()
-    out = docs.withColumn(result, cut("text", *found)).where(f"{result}.keep")
+    out = docs.withColumn(result, cut("text")).where(f"{result}.keep")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.length(f"{result}.text").cast("bigint"), "n_chars"))
     return out.withColumn("text", F.coalesce(f"{result}.text", "text")).drop(result)
