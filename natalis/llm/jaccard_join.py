@@ -215,21 +215,23 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _meetings(signed: DataFrame) -> DataFrame:
-    """Which nodes are compared where: (i, j, node, block), with i and j the blocks that meet.
+    """Which nodes are compared where: (place, i, j, node, block), with i and j the blocks that meet.
 
-    A node's home is the largest group that shares one of its signatures, so most of
-    its partners have the same home. Homes are cut into blocks of about BLOCK nodes,
-    and two blocks meet in what they have of a signature that both have.
+    A node's home is the largest group that shares one of its signatures. All nodes
+    of a signature meet in one place, the largest home among theirs, so similar nodes
+    meet in few places, and a place has only what shares a signature with its home.
+    Places are cut into blocks of about BLOCK nodes.
     """
     group = Window.partitionBy("signature")
     shared = stored(signed.select("signature", "node", F.min("node").over(group).alias("low"), F.max("node").over(group).alias("high"),
                                   F.count("*").over(group).alias("size")).where("low <> high").select("signature", "node", "size").distinct())
-    homes = shared.groupBy("node").agg(F.max(F.struct("size", "signature"))["signature"].alias("home"))
-    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = stored(homes.join(sizes, "home").selectExpr("node", "xxhash64(home, pmod(xxhash64(node), blocks)) as block"))
-    members = shared.join(placed, "node").select("signature", "node", "block")
-    others = members.select("signature", F.col("block").alias("other")).distinct()
-    return members.join(others, "signature").selectExpr("least(block, other) as i", "greatest(block, other) as j", "node", "block").distinct()
+    homes = shared.groupBy("node").agg(F.max(F.struct("size", "signature")).alias("home"))
+    visits = stored(shared.select("signature", "node").join(homes, "node").select(
+        F.max("home").over(group)["signature"].alias("place"), "node").distinct())
+    sizes = visits.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return visits.join(sizes, "place").selectExpr("place", "node", "blocks", "pmod(xxhash64(node), blocks) as block").selectExpr(
+        "place", "node", "block", "explode(sequence(0, blocks - 1)) as other").selectExpr(
+        "place", "least(block, other) as i", "greatest(block, other) as j", "node", "block")
 
 
 def _links(signed: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -240,7 +242,9 @@ def _links(signed: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, per
         for part in slices(texts):
             sets += shingle_sets(texts[part], width)
         node, block = rows["node"].to_numpy(), rows["block"].to_numpy()
-        left, right = np.flatnonzero(block == key[0]), np.flatnonzero(block == key[1])
+        left, right = np.flatnonzero(block == key[1]), np.flatnonzero(block == key[2])
+        if not left.size or not right.size:
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
         linked = link_matrix([sets[i] for i in left], [sets[i] for i in right], percent)
         pairs = np.array(list(spanning_links(linked)), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": node[left[pairs[:, 0]]], "b": node[right[pairs[:, 1]]]})
@@ -249,7 +253,7 @@ def _links(signed: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, per
     # Texts are found once for each node, then copied to where it is compared.
     compared = meetings.select("node").distinct().join(nodes, "node").select("node", "rep")
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(compared, "rep").select("node", "text")
-    return meetings.join(texts, "node").groupBy("i", "j").applyInPandas(compare, "a bigint, b bigint").where("a <> b")
+    return meetings.join(texts, "node").groupBy("place", "i", "j").applyInPandas(compare, "a bigint, b bigint").where("a <> b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
