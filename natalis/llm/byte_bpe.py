@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 
 # Stretches that the tokenizer never joins: white space with the word after it, which
 # may leave out punctuation that follows. \x1c to \x1f are no white space to it.
-_STRETCH = re.compile(r"""[^\S\x1c-\x1f]*(?:[^\W_]+(?=[.,;:!?"()])|[\S\x1c-\x1f]+)|\s+""")
+_STRETCH = re.compile(r"""[^\S\x1c-\x1f]*(?:[^\W_]+(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)|\s+""")
 
 # Stretches whose ids one Python worker keeps before it starts afresh.
-KEPT_STRETCHES = 500_000
+KEPT_STRETCHES = 600_000
 
 
 class ByteBpeEncoder(dict):
@@ -35,7 +37,7 @@ class ByteBpeEncoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= KEPT_STRETCHES:
             self.clear()
-        self[stretch] = ids = np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
+        self[stretch] = ids = array("I", self.tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -43,6 +45,12 @@ class ByteBpeEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, _STRETCH.findall(text or ""))), "<u4")
 
 
+@lru_cache(maxsize=2)
+def byte_encoder(tokenizer: str, plain: bool = False) -> ByteBpeEncoder:
+    """The encoder of this process, so that later tasks find the stretches of earlier ones."""
+    return ByteBpeEncoder(tokenizer, plain)
+
+
 def token_bytes(vocabulary: dict[str, int]) -> list[bytes]:
     """The bytes that each id of a byte-level vocabulary stands for.
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -107,6 +108,12 @@ class TokenAligner:
                              "groups_sha256": sha}), np.split(links, upto)[:len(texts)]
 
 
+@lru_cache(maxsize=1)
+def token_aligner(tokenizer: str, model: bytes) -> TokenAligner:
+    """The aligner of this process, so that later tasks find the words of earlier ones."""
+    return TokenAligner(tokenizer, model)
+
+
 def _unpacked(links: pd.Series) -> list[np.ndarray]:
     from zstandard import ZstdDecompressor
 
@@ -129,7 +136,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataF
         from pyspark import TaskContext
         from zstandard import ZstdCompressor
 
-        aligner, packer = TokenAligner(tokenizer, model), ZstdCompressor()
+        aligner, packer = token_aligner(tokenizer, model), ZstdCompressor()
         chunk, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             texts = batch["text"].tolist()

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from natalis.llm.byte_bpe import ByteBpeEncoder
+from natalis.llm.byte_bpe import byte_encoder
 from natalis.llm.storage import stored
 
 # An empty skippable frame. Spark writes it after every row.
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
 
-        encoder = ByteBpeEncoder(tokenizer)
+        encoder = byte_encoder(tokenizer)
         width = 2 if max(encoder.size, end_id + 1) <= 1 << 16 else 4
         frames = zstandard.ZstdCompressor(level=3, write_checksum=True)
         entries, at = [np.zeros(0, _ENTRY)], 0
