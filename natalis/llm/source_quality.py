@@ -7,7 +7,7 @@ of the sources' own rates. Documents of a source whose drawn rate is too high go
 too, even if they pass themselves.
 
 A null text counts as empty and fails for want of words. Documents without a
-source are judged by themselves alone.
+source are judged by themselves alone. Repeated rows are judged and counted one by one.
 """
 
 from __future__ import annotations
@@ -61,11 +61,19 @@ def measure(docs: DataFrame) -> DataFrame:
                          F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"))
 
 
-def beta_prior(rates: DataFrame) -> tuple[float, float]:
-    """Prior failures and passes from the mean and spread of the sources' rates."""
-    mean, spread = rates.agg(F.avg("rate"), F.coalesce(F.var_samp("rate"), F.lit(0.0))).first()
+def beta_prior(sources: DataFrame) -> tuple[float, float]:
+    """Prior failures and passes, from the sources' ``failed`` documents of ``n``.
+
+    Rates of small sources differ by chance alone. What chance explains is taken
+    off their spread, in which a source counts by its documents less one; the less
+    is left, the stronger the prior. Between 1 and 10,000 documents stand behind it.
+    """
+    rate, more = F.col("failed") / F.col("n"), F.col("n") - 1
+    mean, squares, rates, weights, chance = sources.agg(
+        F.avg(rate), F.sum(more * rate * rate), F.sum(more * rate), F.sum(more), F.sum(rate * (1 - rate))).first()
     if mean is None or not 0 < mean < 1:
         return (mean or 0.0) + 0.5, 1.5 - (mean or 0.0)
+    spread = (squares - 2 * mean * rates + mean * mean * weights - chance) / weights if weights else 0.0
     weight = min(max(mean * (1 - mean) / max(spread, 1e-9) - 1, 1.0), 1e4)
     return mean * weight, (1 - mean) * weight
 
@@ -81,9 +89,10 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
     """
     measured = stored(measure(docs).withColumn("base_failed", (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))))
-    sources = measured.where("source is not null").groupBy("source").agg(
-        F.count("*").alias("n"), F.sum(F.col("base_failed").cast("int")).alias("failed"))
-    failures, passes = beta_prior(sources.select((F.col("failed") / F.col("n")).alias("rate")))
+    # Stored, their size is known: few sources are broadcast, and of many the large ones are split.
+    sources = stored(measured.where("source is not null").groupBy("source").agg(
+        F.count("*").alias("n"), F.sum(F.col("base_failed").cast("int")).alias("failed")))
+    failures, passes = beta_prior(sources)
     drawn = sources.select("source", ((F.col("failed") + failures) / (F.col("n") + failures + passes)).alias("source_rate"))
     bad = F.coalesce(F.col("source_rate") > max_source_rate, F.lit(False))
     return measured.join(drawn, "source", "left").select(

@@ -167,6 +167,18 @@ def test_archives_return_every_payload(spark, monkeypatch):
     assert "".join(r.data for r in chunks.where("page_id = 6").orderBy("chunk").collect()) == htmls[6]
 
 
+@pytest.mark.parametrize("min_revisit_bytes,responses", [(0, 3), (10_000_000, 5)])
+def test_repeated_pages_have_a_record_each(spark, min_revisit_bytes, responses):
+    rows = [(1, "u", "é😀" * 700_000), (1, "u", "é😀" * 700_000), (1, "u", "other " * 200_000), (2, None, "a"), (2, None, "a"), (None, "u", "b")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    folder = shared_folder(spark)
+    warc_archive.write_archives(pages, folder, min_revisit_bytes=min_revisit_bytes)
+    got = warc_archive.read_records(spark, folder).collect()
+    assert sorted((r.page_id, r.payload_bytes) for r in got) == sorted((p, len(h.encode())) for p, _, h in rows if p)
+    assert sum(r.record_type == "response" for r in got) == responses
+    assert all(r.refers_to == r.page_id for r in got if r.record_type == "revisit")
+
+
 def test_page_text_is_the_article():
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
       <nav><ul><li>Menu</li></ul></nav><div class="ad">Buy<div>now</div></div><header>Site</header>
@@ -272,6 +284,15 @@ def test_source_with_many_failures_loses_its_good_documents(spark):
     assert not any(got[i].kept for i in range(100)) and all(got[i].kept for i in range(100, 301))
 
 
+def test_chance_failures_of_small_sources_do_not_condemn_them(spark):
+    rng = random.Random(5)
+    good = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, "short" if rng.random() < 0.3 else good, f"s{i // 3}") for i in range(900)]
+    rows += [(900 + i, good if i % 10 == 0 else "short", "bad") for i in range(100)]
+    got = by_id(source_quality.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")))
+    assert {i for i, r in got.items() if r.kept} == {i for i, text, source in rows if text == good and source != "bad"}
+
+
 def test_cascade_is_exact_over_the_corpus(spark):
     keys = spark.range(5000).selectExpr("concat('key', id) as key")
     listed = keys.where("hash(key) % 50 = 0").union(spark.createDataFrame([(None,), ("absent",)], "key string"))
