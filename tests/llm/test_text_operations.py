@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -222,6 +223,51 @@ def test_articles_among_comments_do_not_replace_the_text():
     assert page_text.page_blocks(page) == (False, ["Text"])
 
 
+@pytest.mark.parametrize("name", ["user-comments", "site-notice", "cookie-notice-bar", "ad-slot-top", "sidebar_left"])
+def test_names_put_together_from_words_for_asides(name):
+    page = f'<article><p>Text</p><div class="{name}">Other</div><p class="notice-of-death">More</p></article>'
+    assert page_text.page_blocks(page) == (True, ["Text", "More"])
+
+
+def test_script_without_end_tag_is_no_text():
+    assert page_text.page_blocks("<article><p>Text</p><script>var a = 1;") == (True, ["Text"])
+    assert page_text.page_blocks("<article><script>a<b</script><p>Text") == (True, ["Text"])
+
+
+def test_suffix_array_equals_sorted_suffixes():
+    rng = random.Random(1)
+    for size, width in [(0, 8), (1, 8), (5, 8), (60, 1), (200, 3), (200, 8), (300, 10)]:
+        codes = [rng.randrange(2) for _ in range(size)]
+        places, _ = page_text.suffix_array(np.array(codes, np.uint64), width)
+        assert places.tolist() == sorted(range(size), key=lambda i: codes[i:i + width])
+
+
+@pytest.mark.parametrize("block_chars", [page_text.BLOCK_CHARS, 300])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(page_text, "BLOCK_CHARS", block_chars)
+    rng = random.Random(2)
+    width = page_text.RUN_WORDS
+    passages = [[f"{c}{i}" for i in range(n)] for c, n in zip("pqrstu", (7, 8, 9, 20, 30, 12))]
+    pages = []
+    for k in range(24):
+        words = [f"own{k}x{i}" for i in range(rng.randrange(12))]
+        for passage, share in zip(passages, (1, 0.9, 0.6, 0.5, 0.4, 0.1)):
+            if rng.random() < share:
+                at = rng.randint(0, len(words))
+                words[at:at] = passage
+        pages.append((k % 2, words))
+    rows = [(k, f"http://h{h}.com/{k}", "<div>" + " ".join(w)) for k, (h, w) in enumerate(pages)]
+    got = by_id(page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")), "page_id")
+    for h in (0, 1):
+        different = {tuple(w) for g, w in pages if g == h and w}
+        times = Counter(run for w in different for run in {w[i:i + width] for i in range(len(w) - width + 1)})
+        for k, (g, w) in enumerate(pages):
+            if g == h:
+                gone = {j for i in range(len(w) - width + 1) if times[tuple(w[i:i + width])] >= max(3, len(different) / 2)
+                        for j in range(i, i + width)}
+                assert got[k].text == " ".join(x for j, x in enumerate(w) if j not in gone)
+
+
 def test_text_that_a_host_repeats_goes(spark):
     same = "Welcome to the best site of all the world today"
     story = [" ".join(f"{w}{i}" for w in "this is a story of its own told only once".split()) for i in range(3)]
