@@ -102,3 +102,11 @@ def test_random_raw_text_never_fails(spark):
     staged = S.stage_births(raw_df(spark, rows))
     assert staged.count() == 200
     assert staged.where(F.col("sexo").isNull() | F.col("tipo_parto").isNull()).count() == 0
+
+
+def test_records_are_dealt_by_id_before_they_are_sorted(spark):
+    raw = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in RAW_FIELDS],
+                                F.current_timestamp().alias("loaded_at"), F.lit("a.csv").alias("source_file"))
+    for latest in (S.latest_record_per_id(raw), S.latest_with_raw(raw, F.col("codanomal"))):
+        plan = latest._jdf.queryExecution().executedPlan().toString()  # the first step comes last
+        assert plan.rindex("Sort [") < plan.index("Exchange")
