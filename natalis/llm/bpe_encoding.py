@@ -25,8 +25,9 @@ from natalis.llm.text_arrays import slices
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
-# Distinct words whose ids one Python worker keeps before it starts afresh.
-KEPT_WORDS = 500_000
+# Distinct words whose ids one Python worker keeps before it starts afresh. Half a
+# million took 130 MB; the frequent ones, which matter, are among the first.
+KEPT_WORDS = 100_000
 
 
 class _Numbered(dict):
@@ -241,7 +242,7 @@ def encode_documents(docs: DataFrame, model_file: str, keep_ids: bool = False) -
                     "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in decoded],
                 })
                 if keep_ids:
-                    out["token_ids"], out["decoded"] = [x.tolist() for x in ids], decoded
+                    out["token_ids"], out["decoded"] = [x.astype(np.int32) for x in ids], decoded
                 yield out
 
     extra = ", token_ids array<int>, decoded string" if keep_ids else ""

@@ -39,7 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)  # of the last length; tables of several lengths would stay in every worker
 def _powers(base: int, bits: int) -> np.ndarray:
     out = np.full(1 << bits, base, U64)
     out[0] = 1

@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from natalis.llm import collocations, token_alignment, token_files
+from natalis.llm import bpe_encoding, collocations, token_alignment, token_files
 from natalis.llm.queries import byte_tokenizer, tokenizer_model
 from natalis.llm.storage import shared_folder
 
@@ -163,3 +163,12 @@ def test_empty_tables(spark):
     assert token_files.read_token_files(spark, folder).count() == 0
     assert token_alignment.align_tokens(empty, byte_tokenizer(), tokenizer_model()).count() == 0
     assert collocations.mine_collocations(empty).count() == 0
+
+
+def test_a_worker_keeps_a_bounded_number_of_words():
+    with open(tokenizer_model(), "rb") as f:
+        codec = bpe_encoding.BpeCodec(f.read())
+    texts = [" ".join(f"w{k}x{i}" for i in range(30_000)) for k in range(8)]
+    first = [codec.encode([t])[0].tolist() for t in texts]
+    assert len(codec.known) <= 150_000
+    assert [codec.encode([t])[0].tolist() for t in texts] == first
