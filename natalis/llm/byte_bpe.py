@@ -11,7 +11,7 @@ import numpy as np
 
 # Stretches that the tokenizer never joins: white space with the word after it, which
 # may leave out punctuation that follows. \x1c to \x1f are no white space to it.
-_STRETCH = re.compile(r"""[^\S\x1c-\x1f]*(?:[^\W_]+(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)|\s+""")
+_STRETCH = re.compile(r"""[^\S\x1c-\x1f]*+(?:[^\W_]++(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]++)|\s+""")
 
 # Stretches whose ids one Python worker keeps before it starts afresh.
 KEPT_STRETCHES = 600_000
