@@ -2,12 +2,12 @@
 
 Markup says most: text inside ``article`` or ``main`` is the article, and menus,
 headers, footers, sidebars, notices, adverts, forms and comments are named by
-their elements, classes or roles. Pages without an article element leave text
-that markup does not settle. For those, the words of a host's pages are laid end
-to end and a suffix array sorts every place in them by the words that follow, so
-that equal passages meet: a run of words on half of the host's different pages, and
-on three at least, is boilerplate and goes. Other runs stay, such as quotations that
-a few pages share. Large hosts have several arrays, whose counts are added up.
+their elements, classes or roles. What a host repeats is boilerplate that markup may
+not name, inside an article too. So the words of a host's pages are laid end to end
+and a suffix array sorts every place in them by the words that follow, so that equal
+passages meet: a run of words on half of the host's different pages, and on three at
+least, goes. Other runs stay, such as quotations that a few pages share, and so do
+articles that are versions of each other. Large hosts have several arrays.
 
 A null or empty page has an empty text. Repeated rows are pages of their own
 and each gets the same text.
@@ -15,14 +15,16 @@ and each gets the same text.
 
 from __future__ import annotations
 
+import hashlib
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.storage import stored
@@ -272,43 +274,101 @@ def without_runs(blocks: Sequence[str], repeated: set[int]) -> list[str]:
     return out
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html)."""
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _article(blocks: list[str], settled: bool, repeated: set[int]) -> list[str]:
+    """The blocks without repeated runs.
+
+    An article of which less than half is left is a version of another one, not
+    an article with boilerplate in it, and stays whole.
+    """
+    left = without_runs(blocks, repeated)
+    if settled and 2 * sum(len(b.split()) for b in left) < sum(len(b.split()) for b in blocks):
+        return blocks
+    return left
+
+
+def repeated_runs(pages: DataFrame) -> DataFrame:
+    """Runs that a host repeats, as host, settled and the array ``runs``, for ``pages`` (host, html).
+
+    Pages whose article markup marks are compared with each other, and so are the
+    other pages of a host. An array tells which runs are on half of its own texts.
+    A run on half of a host's texts is such a run in one array at least, so only
+    these are looked for on the other pages.
+    """
+    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[bytes] = set()  # copies in other tasks are dropped after the shuffle
         for batch in batches:
-            found = [page_blocks(x) for x in batch["html"]]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "settled": [f or not b for f, b in found],
-                                "text": ["\n".join(b) for _, b in found]})
+            rows = []
+            for host, page in zip(batch["host"], batch["html"]):
+                found, blocks = page_blocks(page)
+                text = "\n".join(blocks)
+                body = hashlib.md5(f"{host}\n{found}\n{text}".encode("utf-8", "replace")).digest()
+                if blocks and body not in seen:
+                    seen.add(body)
+                    rows.append((host, found, body, text))
+            yield pd.DataFrame(rows, columns=["host", "settled", "body", "text"])
 
     def runs(block: pd.DataFrame) -> pd.DataFrame:
+        # A row without a run has the number of texts, and how many of them may have a run that is not in the rows.
+        size = len(block)
         codes, times = count_runs(block["text"].tolist())
-        if block["blocks"].iloc[0] == 1:  # no other block adds to these
-            codes, times = codes[times >= REPEATED_PAGES], times[times >= REPEATED_PAGES]
-        return pd.DataFrame({"host": block["host"].iloc[0], "run": codes.view(np.int64), "times": times})
-
-    def clean(text: pd.Series, repeated: pd.Series) -> pd.Series:
-        return pd.Series([t if r is None else "\n".join(without_runs(t.split("\n"), set(r))) for t, r in zip(text, repeated)])
-
-    parsed = stored(pages.select("page_id", "url", "html").mapInPandas(
-        parse, "page_id bigint, url string, settled boolean, text string"))
-    settled = parsed.where("settled").select("page_id", "url", "text")
-    open_pages = parsed.where("not settled")
-    if not open_pages.isEmpty():
-        host = host_and_path(F.col("url"))[0]
-        open_pages = stored(open_pages.select(
-            "page_id", "url", "text", host.alias("host"), F.md5(F.concat_ws("\n", host, "text")).alias("body")))
-        # Copies of a page, such as the same page under two addresses, count as one.
-        bodies = stored(open_pages.groupBy("host", "body").agg(F.first("text").alias("text")))
-        hosts = stored(bodies.groupBy("host").agg(
-            F.count("*").alias("bodies"), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).alias("blocks"))
-            .where(F.col("bodies") >= REPEATED_PAGES))
-        counted = (bodies.join(hosts, "host")
-                   .groupBy("host", F.pmod(F.xxhash64("body"), "blocks").alias("block"))
-                   .applyInPandas(runs, "host string, run bigint, times bigint"))
-        # Runs on half of the pages are at most twice as many as a page has words on average.
-        repeated = stored(counted.groupBy("host", "run").agg(F.sum("times").alias("times")).join(hosts, "host")
-                          .where((F.col("times") >= REPEATED_PAGES) & (F.col("times") >= REPEATED_SHARE * F.col("bodies")))
-                          .groupBy("host").agg(F.collect_list("run").alias("runs")))
-        settled = settled.union(open_pages.join(repeated, "host", "left").select(
-            "page_id", "url", F.pandas_udf(clean, "string")("text", "runs").alias("text")))
-    return settled.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+        often = times >= REPEATED_SHARE * size
+        missed = math.ceil(REPEATED_SHARE * size) - 1
+        return pd.DataFrame({
+            "host": block["host"].iloc[0], "settled": block["settled"].iloc[0],
+            "run": pd.array([None, *codes[often].view(np.int64).tolist()], "Int64"),
+            "texts": [size, *[0] * int(often.sum())], "most": [missed, *(times[often] - missed).tolist()]})
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for host, page, settled, likely in zip(batch["host"], batch["html"], batch["settled"], batch["runs"]):
+                found, blocks = page_blocks(page)
+                if found == settled and blocks:
+                    body = hashlib.md5("\n".join(blocks).encode("utf-8", "replace")).digest()
+                    own = np.intersect1d(page_runs(blocks).view(np.int64), likely)
+                    rows += [(host, found, run, body) for run in own.tolist()]
+            yield pd.DataFrame(rows, columns=["host", "settled", "run", "body"])
+
+    key = ["host", "settled"]
+    hosts = stored(pages.groupBy("host").agg(
+        F.count("*").alias("pages"), F.ceil(F.sum(F.length("html")) / BLOCK_CHARS).alias("blocks"))
+        .where((F.col("pages") >= REPEATED_PAGES) & (F.col("blocks") > 0)).drop("pages"))
+    block = [*key, "block"]
+    counted = stored(
+        pages.mapInPandas(texts, "host string, settled boolean, body binary, text string")
+        .join(hosts, "host").withColumn("block", F.pmod(F.xxhash64("body"), "blocks"))
+        .repartition(*block).dropDuplicates([*block, "body"])
+        .groupBy(*block).applyInPandas(runs, "host string, settled boolean, run bigint, texts bigint, most bigint"))
+    total = counted.where("run is null").groupBy(*key).agg(F.sum("texts").alias("texts"), F.sum("most").alias("missed"))
+
+    def on_enough_texts(times: Column) -> Column:
+        return (times >= REPEATED_PAGES) & (times >= REPEATED_SHARE * F.col("texts"))
+
+    likely = stored(counted.where("run is not null").groupBy(*key, "run").agg(F.sum("most").alias("most")).join(total, key)
+                    .where(on_enough_texts(F.col("most") + F.col("missed")))
+                    .groupBy(*key).agg(F.collect_list("run").alias("runs")))
+    if likely.isEmpty():
+        return likely
+    found = (pages.join(likely, "host").mapInPandas(places, "host string, settled boolean, run bigint, body binary")
+             .groupBy(*key, "run").agg(F.count_distinct("body").alias("times")))
+    return stored(found.join(total, key).where(on_enough_texts(F.col("times")))
+                  .groupBy(*key).agg(F.collect_list("run").alias("runs")))
+
+
+def extract_text(pages: DataFrame) -> DataFrame:
+    """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html)."""
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = []
+            for page, repeated in zip(batch["html"], batch["repeated"]):
+                found, blocks = page_blocks(page)
+                runs = None if repeated is None else next((r["runs"] for r in repeated if r["settled"] == found), None)
+                texts.append("\n".join(blocks if runs is None else _article(blocks, found, set(runs))))
+            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
+
+    pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
+    repeated = repeated_runs(pages.select("host", "html")).groupBy("host").agg(
+        F.collect_list(F.struct("settled", "runs")).alias("repeated"))
+    texts = pages.join(repeated, "host", "left").select("page_id", "url", "html", "repeated").mapInPandas(
+        parse, "page_id bigint, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

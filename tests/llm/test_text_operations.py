@@ -278,6 +278,20 @@ def test_text_that_a_host_repeats_goes(spark):
     assert (got[3].text, got[4].text, got[4].n_chars) == (same, "", 0)
 
 
+@pytest.mark.parametrize("block_chars", [page_text.BLOCK_CHARS, 400])
+def test_text_that_articles_of_a_host_repeat_goes(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(page_text, "BLOCK_CHARS", block_chars)
+    same = "Read more of our stories every day on this site"
+    story = [" ".join(f"{w}{i}" for w in "this is a story of its own told only once".split()) for i in range(6)]
+    rows = [(i, f"http://h.com/{i}", f"<article><p>{s}</p><p>{same}</p></article>") for i, s in enumerate(story)]
+    # Versions of one article share most of their text, which is no boilerplate.
+    versions = [f"{' '.join(story[:3])} version{i}" for i in range(4)]
+    rows += [(10 + i, f"http://two.com/{i}", f"<article><p>{v}</p></article>") for i, v in enumerate(versions)]
+    got = by_id(page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")), "page_id")
+    assert [got[i].text for i in range(6)] == story
+    assert [got[10 + i].text for i in range(4)] == versions
+
+
 def test_copies_and_quotations_on_a_host_stay(spark):
     quote = "to be or not to be that is the question here"
     menu = "all the news and the weather of the whole wide world"
